@@ -365,3 +365,21 @@ def attach_park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = pa.select("pa_id", "home_team", "game_year")
     return parks.attach_park_factors(rows, table).drop("home_team", "game_year")
 
+
+
+# ---------------------------------------------------------------------------
+# Feature matrix
+
+
+def feature_matrix_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The 72-feature matrix with labels, written as Parquet for training and read back."""
+    from batterbox.plans.features import feature_matrix
+    from batterbox.session import materialize
+
+    out = out or work_dir(spark, "feature_matrix")
+    pa = materialize(spark, plate_appearances(spark, data_dir), "pa_for_features")
+    calendar = read_table(spark, data_dir, "season_calendar")
+    table = park_factors(spark, data_dir, f"{out}_parks")
+    matrix = feature_matrix(pa, calendar, table, TRAIN_START, TRAIN_END, WARMUP_DAYS)
+    matrix.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

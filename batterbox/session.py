@@ -90,3 +90,42 @@ def read_text_file(spark: SparkSession, path: str) -> str:
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write a DataFrame as Parquet under the checkpoint root and read it back.
+
+    Used where one expensive intermediate feeds several branches of a plan:
+    the branches then scan the stored columns they need instead of
+    recomputing it, and lineage is cut, so a lost executor costs a re-read.
+    """
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that run NumPy inside tasks (``mapInPandas``) need the package on the
+    executors.  When it is not installed there, a zip of its source is added
+    with ``addPyFile`` once per application.
+    """
+    import os
+    import zipfile
+
+    import batterbox
+
+    sc = spark.sparkContext
+    if sc.getConf().get("spark.batterbox.shipped", "") == "1" or getattr(sc, "_batterbox_zip", None):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(batterbox.__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="batterbox-pkg-"), "batterbox.zip")
+    with zipfile.ZipFile(zip_path, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    sc._batterbox_zip = zip_path
