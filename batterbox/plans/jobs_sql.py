@@ -62,6 +62,10 @@ FROM latest l JOIN code_map m ON l.events = m.raw_name
 WHERE try_strptime(l.game_date, '%Y-%m-%d') IS NOT NULL
 """
 
+PLATE_APPEARANCES_WITH_FETCHED_AT_SQL = PLATE_APPEARANCES_SQL.replace(
+    "l.bat_score, l.fld_score\n", "l.bat_score, l.fld_score, l.fetched_at\n"
+)
+
 
 def _over_pa(select: str) -> str:
     return f"WITH pa AS ({PLATE_APPEARANCES_SQL})\n{select}"
