@@ -61,6 +61,14 @@ def _candidates(pitches: DataFrame) -> DataFrame:
     return fill_and_cast_ids(typed).select(*STORE_COLUMNS)
 
 
+def ensure_pa_table(spark: SparkSession, path: str) -> None:
+    """Create an empty stored PA table at ``path`` if there is none."""
+    from batterbox.session import path_exists
+
+    if not path_exists(spark, path):
+        spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").partitionBy("game_year").parquet(path)
+
+
 def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Upsert newly landed raw rows into the stored PA table at ``path``, in place.
 
