@@ -357,3 +357,137 @@ FROM ({_window_rows('batter', 365, f"SELECT request_id, batter, game_date, p_thr
 APPROX_QUANTILE_COUNTS_SQL = _over_pa(
     "SELECT batter, count(launch_speed) AS n_measured FROM pa WHERE launch_speed IS NOT NULL GROUP BY batter"
 )
+
+# ---------------------------------------------------------------------------
+# Park factors
+
+_RECORD_TYPE = (
+    '[{"name_display_club":"VARCHAR","venue_name":"VARCHAR","index_1b":"VARCHAR","index_2b":"VARCHAR",'
+    '"index_3b":"VARCHAR","index_hr":"VARCHAR","index_bb":"VARCHAR"}]'
+)
+
+PARK_RECORDS_SQL = f"""
+WITH pages AS (SELECT year, arg_max(html, fetched_at) AS html FROM park_pages GROUP BY year),
+scripts AS (
+    SELECT year, regexp_extract(html,
+        '(?is)<div\\b[^>]*\\bclass\\s*=\\s*["''][^"'']*\\barticle-template\\b[^"'']*["''][^>]*>.*?<script\\b[^>]*>(.*?)</script>',
+        1) AS script
+    FROM pages),
+arrays AS (SELECT year, regexp_extract(script, '(?s)\\bvar\\s+data\\s*=\\s*(\\[.*?\\])\\s*;', 1) AS arr FROM scripts),
+parsed AS (SELECT year, json_transform(arr, '{_RECORD_TYPE}') AS recs FROM arrays WHERE arr <> ''),
+records AS (SELECT year, generate_subscripts(recs, 1) - 1 AS pos, unnest(recs) AS r FROM parsed)
+SELECT CAST(year AS INTEGER) AS year, CAST(pos AS INTEGER) AS pos, r.name_display_club AS club,
+       r.venue_name AS venue,
+       CAST(trim(r.index_1b) AS INTEGER) AS index_1b, CAST(trim(r.index_2b) AS INTEGER) AS index_2b,
+       CAST(trim(r.index_3b) AS INTEGER) AS index_3b, CAST(trim(r.index_hr) AS INTEGER) AS index_hr,
+       CAST(trim(r.index_bb) AS INTEGER) AS index_bb
+FROM records
+"""
+
+PARK_PAGE_EXTRACT_SQL = PARK_RECORDS_SQL
+
+_MAPPED = f"""
+SELECT r.*, coalesce(c.team_code, 'INVESTIGATE') AS team
+FROM ({PARK_RECORDS_SQL}) r LEFT JOIN club_teams c ON r.club = c.club_name
+"""
+
+MAP_CLUB_TO_TEAM_SQL = f"SELECT year, pos, club, team FROM ({_MAPPED})"
+
+_OVERRIDDEN = f"""
+SELECT year, pos,
+       CASE WHEN year = 2020 AND venue = 'Lakeshore Dome' THEN 'Herons' ELSE club END AS club, venue,
+       CASE WHEN year = 2020 AND venue = 'Lakeshore Dome' THEN 'HER' ELSE team END AS team,
+       index_1b, index_2b, index_3b, index_hr, index_bb
+FROM ({_MAPPED})
+"""
+
+OVERRIDE_VENUE_TEAM_SQL = f"SELECT year, pos, club, venue, team FROM ({_OVERRIDDEN})"
+
+_FACTOR_TABLE = f"""
+SELECT team, year, arg_max(index_1b, pos) AS f_1b, arg_max(index_2b, pos) AS f_2b,
+       arg_max(index_3b, pos) AS f_3b, arg_max(index_hr, pos) AS f_hr, arg_max(index_bb, pos) AS f_bb
+FROM ({_OVERRIDDEN}) WHERE team <> 'INVESTIGATE' GROUP BY team, year
+"""
+
+PARK_FACTOR_TABLE_SQL = _FACTOR_TABLE
+
+_GRID = """
+SELECT t.team, y.year FROM (SELECT DISTINCT team_code AS team FROM club_teams) t
+JOIN (SELECT DISTINCT CAST(year AS INTEGER) AS year FROM park_pages WHERE year BETWEEN 2000 AND 2023) y ON true
+"""
+
+MISSING_TEAMS_SQL = f"""
+SELECT g.year, g.team FROM ({_GRID}) g
+WHERE NOT EXISTS (SELECT 1 FROM ({_OVERRIDDEN}) r WHERE r.year = g.year AND r.team = g.team)
+"""
+
+IMPUTE_PARK_FACTORS_SQL = f"""
+SELECT g.team, g.year,
+       CAST(coalesce(f.f_1b, 100) AS INTEGER) AS f_1b, CAST(coalesce(f.f_2b, 100) AS INTEGER) AS f_2b,
+       CAST(coalesce(f.f_3b, 100) AS INTEGER) AS f_3b, CAST(coalesce(f.f_hr, 100) AS INTEGER) AS f_hr,
+       CAST(coalesce(f.f_bb, 100) AS INTEGER) AS f_bb, f.f_1b IS NULL AS imputed
+FROM ({_GRID}) g LEFT JOIN ({_FACTOR_TABLE}) f USING (team, year)
+"""
+
+BUILD_PARK_FACTORS_SQL = f"SELECT team, year, f_1b, f_2b, f_3b, f_hr, f_bb FROM ({IMPUTE_PARK_FACTORS_SQL})"
+
+PARK_JSON_ROUNDTRIP_SQL = f"""
+SELECT team, stat, year, value FROM ({BUILD_PARK_FACTORS_SQL})
+UNPIVOT (value FOR stat IN (f_1b AS '1B', f_2b AS '2B', f_3b AS '3B', f_hr AS 'HR', f_bb AS 'BB'))
+"""
+
+PARK_COVERAGE_AUDIT_SQL = f"""
+WITH vals AS (
+    SELECT team, year, stat, value FROM (
+        SELECT team, year, index_1b AS f_1b, index_2b AS f_2b, index_3b AS f_3b, index_hr AS f_hr,
+               index_bb AS f_bb FROM ({_OVERRIDDEN})
+        UNION ALL
+        SELECT team, year, f_1b, f_2b, f_3b, f_hr, f_bb FROM ({IMPUTE_PARK_FACTORS_SQL}) WHERE imputed)
+    UNPIVOT INCLUDE NULLS (value FOR stat IN (f_1b AS '1B', f_2b AS '2B', f_3b AS '3B', f_hr AS 'HR', f_bb AS 'BB'))),
+per AS (
+    SELECT team, stat, list(DISTINCT year ORDER BY year) FILTER (WHERE value IS NOT NULL) AS years
+    FROM vals GROUP BY team, stat),
+n AS (SELECT count(DISTINCT team) AS n_teams FROM vals)
+SELECT team, stat, CAST(len(coalesce(years, [])) AS INTEGER) AS n_years,
+       list_filter(range(2000, 2024), lambda y: NOT list_contains(coalesce(years, []), y)) AS missing_years,
+       CAST(n.n_teams AS INTEGER) AS n_teams
+FROM per, n WHERE len(coalesce(years, [])) < 24
+"""
+
+ATTACH_PARK_FACTORS_SQL = _over_pa(f"""
+SELECT pa.pa_id, f.f_1b AS park_1b, f.f_2b AS park_2b, f.f_3b AS park_3b, f.f_hr AS park_hr, f.f_bb AS park_bb
+FROM pa JOIN ({BUILD_PARK_FACTORS_SQL}) f ON f.team = pa.home_team AND f.year = pa.game_year
+""")
+
+# ---------------------------------------------------------------------------
+# Layouts, exchange and saved state
+
+LAND_RAW_PARTITIONS_SQL = """
+SELECT season, team, count(*) AS n_rows, min(game_date) AS min_game_date, max(game_date) AS max_game_date
+FROM pitches GROUP BY season, team
+"""
+
+SINK_CSV_SQL = PLATE_APPEARANCES_SQL
+
+FEATURE_STATE_ROUNDTRIP_SQL = _over_pa(f"""
+SELECT w.request_id,
+       CASE WHEN w.game_date >= DATE '{_START + dt.timedelta(days=365)}' THEN w.t_pa ELSE 0 END AS batter_pa,
+       CASE WHEN w.game_date >= DATE '{_START + dt.timedelta(days=365)}'
+            THEN (w.t_wm / 1e3) / (w.t_pa + 1e-7) ELSE 0.0 END AS batter_woba,
+       coalesce(s.pa, 0) AS h2h_pa, coalesce(s.woba, 0.0) AS h2h_woba
+FROM ({_window_rows('batter', 365, f"SELECT request_id, batter, pitcher, game_date, p_throws FROM ({_REQUESTS})", 'game_date', 'p_throws')}) w
+LEFT JOIN ({_STATE}) s ON s.batter = w.batter AND s.pitcher = w.pitcher
+""")
+
+_SERIES_PROBES = (
+    f"SELECT p.batter, CAST(d.d AS DATE) AS day FROM "
+    f"(SELECT DISTINCT batter FROM pa WHERE game_date BETWEEN DATE '{_START}' AND DATE '{_END}') p "
+    f"JOIN range(DATE '{_START + dt.timedelta(days=365)}', DATE '{_END}' + 1, INTERVAL 1 DAY) d(d) ON true"
+)
+
+ROLLING_SERIES_ARRAYS_SQL = _over_pa(f"""
+SELECT batter, DATE '{_START + dt.timedelta(days=365)}' AS first_day,
+       list(CAST(t_pa AS DOUBLE) ORDER BY day) AS pa_series,
+       list((t_wm / 1e3) / (t_pa + 1e-7) ORDER BY day) AS woba_series
+FROM ({_window_rows('batter', 365, _SERIES_PROBES, 'day', None)}) GROUP BY batter
+""")

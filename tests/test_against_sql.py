@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from batterbox.plans import jobs
+from batterbox.plans import io_jobs, jobs
 from batterbox.plans import jobs_sql as sql
 
 from compare import assert_same_rows, duckdb_frame
@@ -55,6 +55,20 @@ CASES = {
         jobs.rolling_rate_rookie_prior, sql.ROLLING_RATE_ROOKIE_PRIOR_SQL, ["batter", "day"]),
     "densify_calendar": (jobs.densify_calendar, sql.DENSIFY_CALENDAR_SQL, ["batter", "day"]),
     "attach_rolling_features": (jobs.attach_rolling_features, sql.ATTACH_ROLLING_FEATURES_SQL, ["request_id"]),
+    "park_page_extract": (jobs.park_page_extract, sql.PARK_PAGE_EXTRACT_SQL, ["year", "pos"]),
+    "map_club_to_team": (jobs.map_club_to_team, sql.MAP_CLUB_TO_TEAM_SQL, ["year", "pos"]),
+    "override_venue_team": (jobs.override_venue_team, sql.OVERRIDE_VENUE_TEAM_SQL, ["year", "pos"]),
+    "park_factor_table": (jobs.park_factor_table, sql.PARK_FACTOR_TABLE_SQL, ["team", "year"]),
+    "missing_teams": (jobs.missing_teams, sql.MISSING_TEAMS_SQL, ["year", "team"]),
+    "impute_park_factors": (jobs.impute_park_factors, sql.IMPUTE_PARK_FACTORS_SQL, ["team", "year"]),
+    "build_park_factors": (jobs.build_park_factors, sql.BUILD_PARK_FACTORS_SQL, ["team", "year"]),
+    "park_json_roundtrip": (jobs.park_json_roundtrip, sql.PARK_JSON_ROUNDTRIP_SQL, ["team", "stat", "year"]),
+    "park_coverage_audit": (jobs.park_coverage_audit, sql.PARK_COVERAGE_AUDIT_SQL, ["team", "stat"]),
+    "attach_park_factors": (jobs.attach_park_factors, sql.ATTACH_PARK_FACTORS_SQL, ["pa_id"]),
+    "land_raw_partitions": (io_jobs.land_raw_partitions, sql.LAND_RAW_PARTITIONS_SQL, ["season", "team"]),
+    "sink_csv": (io_jobs.sink_csv, sql.SINK_CSV_SQL, ["pa_id"]),
+    "feature_state_roundtrip": (io_jobs.feature_state_roundtrip, sql.FEATURE_STATE_ROUNDTRIP_SQL, ["request_id"]),
+    "rolling_series_arrays": (jobs.rolling_series_arrays, sql.ROLLING_SERIES_ARRAYS_SQL, ["batter"]),
 }
 
 
