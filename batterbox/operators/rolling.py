@@ -117,26 +117,52 @@ def _zero_rows(keys: DataFrame, daily: DataFrame, role: str) -> DataFrame:
     return keys.select(*cols)
 
 
-def trailing_sums(daily: DataFrame, role: str, n_days: int, prefix: str = "t_") -> DataFrame:
-    """Add the window sums of every counter, plus EV max and sum, for length ``n_days``.
-
-    Rows sharing a player and day get the same values, as the current day is
-    excluded from its own window.
+def _counters_for(stats: Iterable[str]) -> list[str]:
+    """Rollup counters that the window sums of ``stats`` need."""
+    need = {"pa"}
+    for stat in stats:
+        if stat.startswith("r_"):
+            need.add(f"n_{RATE_STATS[stat[2:]]}")
+        elif stat == "woba":
+            need.add("woba_milli")
+        elif stat == "aev":
+            need.add("ev_n")
+        elif stat in ("ppa", "pa_vs_l", "pa_vs_r"):
+            need |= {"pa_vs_l", "pa_vs_r"}
+        elif stat in ("pwoba", "woba_vs_l", "woba_vs_r"):
+            need |= {"pa_vs_l", "pa_vs_r", "woba_milli_vs_l", "woba_milli_vs_r"}
+        elif stat.startswith("n_"):
+            need.add(stat)
+    return [c for c in _COUNTERS if c in need]
+
+
+def _needs_ev(stats: Iterable[str]) -> bool:
+    return bool({"mev", "aev"} & set(stats))
+
+
+def window_sums(daily: DataFrame, role: str, windows: Mapping[int, Iterable[str]]) -> DataFrame:
+    """Add ``t<N>_<counter>`` window sums for every window length and the stats it serves.
+
+    The running frame that ends yesterday is shared by all lengths; each
+    length adds one running frame ending ``N + 1`` days ago, and a sliding
+    frame only when exit-velocity stats are asked for.  Rows sharing a player
+    and day get the same values, as the current day is excluded.  Expressions
+    are written as SQL text, so building the plan costs one call per column.
     """
-    day_num = F.unix_date(F.col("game_date"))
-    order = Window.partitionBy(role).orderBy(day_num)
-    upto_yesterday = order.rangeBetween(Window.unboundedPreceding, -1)
-    upto_window_start = order.rangeBetween(Window.unboundedPreceding, -(n_days + 1))
-    sliding = order.rangeBetween(-n_days, -1)
-
-    def windowed(c: str) -> Column:
-        recent = F.coalesce(F.sum(c).over(upto_yesterday), F.lit(0))
-        old = F.coalesce(F.sum(c).over(upto_window_start), F.lit(0))
-        return (recent - old).cast("bigint")
-
-    cols = [windowed(c).alias(f"{prefix}{c}") for c in _COUNTERS]
-    cols.append(F.coalesce(F.sum("ev_sum").over(sliding), F.lit(0.0)).alias(f"{prefix}ev_sum"))
-    cols.append(F.max("ev_max").over(sliding).alias(f"{prefix}ev_max"))
+    over = f"OVER (PARTITION BY `{role}` ORDER BY unix_date(game_date) RANGE BETWEEN {{}})"
+    upto_yesterday = over.format("UNBOUNDED PRECEDING AND 1 PRECEDING")
+    needs = {n: _counters_for(stats) for n, stats in windows.items()}
+    cols = []
+    for n_days, counters in needs.items():
+        before_window = over.format(f"UNBOUNDED PRECEDING AND {n_days + 1} PRECEDING")
+        for c in counters:
+            cols.append(F.expr(
+                f"CAST(coalesce(sum({c}) {upto_yesterday}, 0) - coalesce(sum({c}) {before_window}, 0) AS BIGINT)"
+            ).alias(f"t{n_days}_{c}"))
+        if _needs_ev(windows[n_days]):
+            sliding = over.format(f"{n_days} PRECEDING AND 1 PRECEDING")
+            cols.append(F.expr(f"coalesce(sum(ev_sum) {sliding}, 0D)").alias(f"t{n_days}_ev_sum"))
+            cols.append(F.expr(f"max(ev_max) {sliding}").alias(f"t{n_days}_ev_max"))
     return daily.select("*", *cols)
 
 
@@ -146,40 +172,51 @@ def _ratio(num: Column, den: Column) -> Column:
 
 _COUNT_STATS = ("pa", "pa_vs_l", "pa_vs_r")
 
+_EPS = repr(EPSILON)
+
+
+def _stat_sql(name: str, p: str) -> str:
+    """SQL of one trailing stat from window sums prefixed ``p``."""
+    def ratio(num: str, den: str) -> str:
+        return f"({num}) / ({den} + {_EPS}D)"
+
+    if name in _COUNT_STATS:
+        return f"{p}{name}"
+    if name == "woba":
+        return ratio(f"{p}woba_milli / 1000D", f"{p}pa")
+    if name == "mev":
+        return f"coalesce({p}ev_max, 0D)"
+    if name == "aev":
+        return ratio(f"{p}ev_sum", f"{p}ev_n")
+    if name in ("woba_vs_l", "woba_vs_r"):
+        side = name[-1]
+        return ratio(f"{p}woba_milli_vs_{side} / 1000D", f"{p}pa_vs_{side}")
+    if name.startswith("r_"):
+        return ratio(f"{p}n_{RATE_STATS[name[2:]]}", f"{p}pa")
+    raise ValueError(f"unknown trailing stat {name}")
+
 
 def stat_columns(
-    start: str | dt.date, n_days: int, prefix: str = "t_"
+    start: str | dt.date, n_days: int, prefix: str = "t_", stats: Iterable[str] | None = None
 ) -> dict[str, Column]:
     """Trailing stats from window sums, by stat name; all 0 before ``start + n_days``."""
     first_day = _date(start) + dt.timedelta(days=n_days)
-    live = F.col("game_date") >= F.lit(first_day)
-
-    def t(c: str) -> Column:
-        return F.col(f"{prefix}{c}")
-
-    pa = t("pa")
-    values: dict[str, Column] = {"pa": pa}
-    for stat, code in RATE_STATS.items():
-        values[f"r_{stat}"] = _ratio(t(f"n_{code}"), pa)
-    values["woba"] = _ratio(t("woba_milli") / F.lit(1e3), pa)
-    values["mev"] = F.coalesce(t("ev_max"), F.lit(0.0))
-    values["aev"] = _ratio(t("ev_sum"), t("ev_n"))
-    values["pa_vs_l"] = t("pa_vs_l")
-    values["pa_vs_r"] = t("pa_vs_r")
-    values["woba_vs_l"] = _ratio(t("woba_milli_vs_l") / F.lit(1e3), t("pa_vs_l"))
-    values["woba_vs_r"] = _ratio(t("woba_milli_vs_r") / F.lit(1e3), t("pa_vs_r"))
+    names = list(stats) if stats is not None else list(PLAYER_DAY_STATS)
     out = {}
-    for name, v in values.items():
-        zero = F.lit(0).cast("bigint") if name in _COUNT_STATS else F.lit(0.0)
-        out[name] = F.when(live, v).otherwise(zero)
+    for name in names:
+        zero = "CAST(0 AS BIGINT)" if name in _COUNT_STATS else "0D"
+        out[name] = F.expr(
+            f"CASE WHEN game_date >= DATE'{first_day.isoformat()}' THEN {_stat_sql(name, prefix)} ELSE {zero} END"
+        )
     return out
 
 
 def stats_from_sums(
-    start: str | dt.date, n_days: int, prefix: str = "t_", out_prefix: str = ""
+    start: str | dt.date, n_days: int, prefix: str = "t_", out_prefix: str = "",
+    stats: Iterable[str] | None = None,
 ) -> list[Column]:
-    """All trailing stats from window sums, as aliased columns."""
-    return [c.alias(f"{out_prefix}{name}") for name, c in stat_columns(start, n_days, prefix).items()]
+    """Trailing stats from window sums, as aliased columns."""
+    return [c.alias(f"{out_prefix}{name}") for name, c in stat_columns(start, n_days, prefix, stats).items()]
 
 
 PLAYER_DAY_STATS: tuple[str, ...] = (
@@ -194,16 +231,19 @@ def rolling_stats(
     n_days: int = 365,
     start: str | dt.date = "2016-01-01",
     end: str | dt.date = "2023-12-31",
+    stats: Iterable[str] = PLAYER_DAY_STATS,
 ) -> DataFrame:
     """Trailing stats as of each day the player has a PA, for days in ``[start + N, end]``.
 
-    One row per (player, day) with the columns of :data:`PLAYER_DAY_STATS`.
+    One row per (player, day) with the requested ``stats`` (default: all of
+    :data:`PLAYER_DAY_STATS`); only the window sums they need are computed.
     """
+    stats = list(stats)
     first_day = _date(start) + dt.timedelta(days=n_days)
     daily = daily_rollup(pa, role, start, end)
-    sums = trailing_sums(daily, role, n_days)
+    sums = window_sums(daily, role, {n_days: stats})
     return sums.filter(F.col("game_date") >= F.lit(first_day)).select(
-        role, F.col("game_date").alias("day"), *stats_from_sums(start, n_days)
+        role, F.col("game_date").alias("day"), *stats_from_sums(start, n_days, f"t{n_days}_", stats=stats)
     )
 
 
@@ -221,8 +261,8 @@ def rolling_rate_rookie_prior(
     else ``k / (n + 1)``."""
     first_day = _date(start) + dt.timedelta(days=n_days)
     daily = daily_rollup(pa, role, start, end)
-    sums = trailing_sums(daily, role, n_days).filter(F.col("game_date") >= F.lit(first_day))
-    n, k = F.col("t_pa"), F.col(f"t_n_{code}")
+    sums = window_sums(daily, role, {n_days: ["pa", f"n_{code}"]}).filter(F.col("game_date") >= F.lit(first_day))
+    n, k = F.col(f"t{n_days}_pa"), F.col(f"t{n_days}_n_{code}")
     rate = F.when(n < min_pa, F.lit(prior)).otherwise(k / (n + 1))
     return sums.select(role, F.col("game_date").alias("day"), rate.alias(f"{code}_rate"))
 
@@ -320,13 +360,12 @@ def player_day_features(
     rows = daily
     if probe_keys is not None:
         rows = rows.unionByName(_zero_rows(probe_keys, daily, role))
-    sums = rows
+    needed = {n_days: _needed(stats) for n_days, stats in windows.items()}
+    sums = window_sums(rows, role, needed)
     out_cols = []
-    for n_days, stats in windows.items():
-        prefix = f"t{n_days}_"
-        sums = trailing_sums(sums, role, n_days, prefix=prefix)
-        cols = stat_columns(start, n_days, prefix)
-        out_cols += [cols[name].alias(f"{n_days}d_{name}") for name in _needed(stats)]
+    for n_days, names in needed.items():
+        cols = stat_columns(start, n_days, f"t{n_days}_", names)
+        out_cols += [cols[name].alias(f"{n_days}d_{name}") for name in names]
     return sums.select(role, "game_date", *out_cols).dropDuplicates([role, "game_date"])
 
 

@@ -325,6 +325,14 @@ def park_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return parks.park_coverage_audit(records, imputed)
 
 
+def complete_park_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete factor table as a lazy plan, with no reports written."""
+    clubs = read_table(spark, data_dir, "club_teams")
+    records = park_records(spark, data_dir)
+    imputed = parks.impute_park_factors(parks.park_factor_table(records), clubs, page_years(spark, data_dir))
+    return imputed.select("team", "year", *parks.FACTOR_COLUMNS)
+
+
 def park_factors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The whole park-factor job, persisted under ``out``.
 
@@ -379,7 +387,7 @@ def feature_matrix_table(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or work_dir(spark, "feature_matrix")
     pa = materialize(spark, plate_appearances(spark, data_dir), "pa_for_features")
     calendar = read_table(spark, data_dir, "season_calendar")
-    table = park_factors(spark, data_dir, f"{out}_parks")
+    table = materialize(spark, complete_park_factors(spark, data_dir), "park_factors_for_features")
     matrix = feature_matrix(pa, calendar, table, TRAIN_START, TRAIN_END, WARMUP_DAYS)
     matrix.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
