@@ -42,6 +42,20 @@ def typed_column(raw: str, field: T.StructField):
     return F.when(col.isNotNull() & parsed.isNull(), err.cast(field.dataType)).otherwise(parsed).alias(field.name)
 
 
+# Null marker for reading: only an unquoted empty field reads as null, so an
+# empty string (written quoted, as "") reads back as an empty string.
+_READ_NULL = "\u0000"
+
+
+def _csv_reader(spark: SparkSession):
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("nullValue", _READ_NULL)
+        .option("emptyValue", "")
+    )
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV folder with a declared schema, binding columns by header name.
 
@@ -49,7 +63,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     the header fails the read.  Every value is typed, and a value that does not
     parse fails with an error naming its column.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = _csv_reader(spark).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: columns missing from the CSV header: {missing}")
@@ -96,7 +110,7 @@ def scan_season_team(
             folder = layout.format(base=base.rstrip("/"), season=season, team=team)
             if not path_exists(spark, folder):
                 continue
-            raw = spark.read.option("header", True).option("inferSchema", False).csv(folder)
+            raw = _csv_reader(spark).csv(folder)
             cols = [typed_column(f.name, f) for f in schema.fields if f.name in raw.columns]
             frames.append(
                 raw.select(*cols, F.col("_metadata.file_path").alias("_path")).select(
