@@ -391,3 +391,22 @@ def feature_matrix_table(spark: SparkSession, data_dir: str, out: str | None = N
     matrix = feature_matrix(pa, calendar, table, TRAIN_START, TRAIN_END, WARMUP_DAYS)
     matrix.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def leakage_free_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 72-feature matrix with point-in-time head-to-head features.
+
+    Each PA's head-to-head stats come only from its pair's PAs on earlier days,
+    so no feature of a PA depends on its own or a later outcome.  Written for
+    training and read back.
+    """
+    from batterbox.plans.features import feature_matrix
+    from batterbox.session import materialize
+
+    out = work_dir(spark, "leakage_free_feature_matrix")
+    pa = materialize(spark, plate_appearances(spark, data_dir), "pa_for_features")
+    calendar = read_table(spark, data_dir, "season_calendar")
+    table = materialize(spark, complete_park_factors(spark, data_dir), "park_factors_for_features")
+    matrix = feature_matrix(pa, calendar, table, TRAIN_START, TRAIN_END, WARMUP_DAYS, point_in_time=True)
+    matrix.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

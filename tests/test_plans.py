@@ -45,3 +45,22 @@ def test_window_row_count_law(spark, mid_dir):
     daily = daily_rollup(plate_appearances(spark, mid_dir), "batter", TRAIN_START, TRAIN_END)
     assert attach_rolling_features(req, daily).count() == req.count()
     assert os.path.isdir(mid_dir)
+
+
+def test_leakage_free_matrix_is_causal(spark, mid_dir):
+    """Point-in-time head-to-head features of a day ignore that day's and later outcomes."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from batterbox.operators.matchup import point_in_time_matchup_features
+
+    pa = plate_appearances(spark, mid_dir)
+    cut = dt.date(2019, 6, 1)
+    full = point_in_time_matchup_features(pa, pa.filter(F.col("game_date") <= cut).select(
+        "pa_id", "batter", "pitcher", "game_date"))
+    early = pa.filter(F.col("game_date") <= cut)
+    part = point_in_time_matchup_features(early.filter(F.col("game_date") < cut).unionByName(
+        early.filter(F.col("game_date") == cut).withColumn("events", F.lit("hr"))),
+        early.select("pa_id", "batter", "pitcher", "game_date"))
+    assert sorted(full.collect()) == sorted(part.collect())
