@@ -25,7 +25,7 @@ H2H_FEATURES: tuple[str, ...] = (
 
 def pair_counts(pa: DataFrame, keys: tuple[str, ...] = PAIR) -> DataFrame:
     """Per pair (and any extra key): PAs, the five rate outcomes, weight sum, and the
-    two flags that decide whether the reference state keeps the pair."""
+    two flags that decide whether the default state keeps the pair."""
     ev = F.col("events")
     return pa.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pa"),
@@ -65,7 +65,7 @@ def fit_matchup_state(pa: DataFrame, keep_all_pairs: bool = False) -> DataFrame:
 
     By default a pair is kept only when it has a PA among the rate outcomes
     (s, d, hr, w, so) and one among the weighted outcomes (w, hbp, s, d, t, hr),
-    as the original model did; a strikeouts-only pair is absent and so scores 0.
+    so a strikeouts-only pair is absent and scores 0.
     ``keep_all_pairs=True`` keeps every pair.
     """
     counts = pair_counts(pa)

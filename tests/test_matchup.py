@@ -9,7 +9,7 @@ from batterbox.operators import matchup as mu
 from test_rolling import golden_pa
 
 
-def test_state_keeps_only_reference_pairs(spark):
+def test_state_keeps_pairs_with_both_outcome_kinds(spark):
     state = {(r["batter"], r["pitcher"]): r for r in mu.fit_matchup_state(golden_pa(spark)).collect()}
     assert set(state) == {(1, 10), (1, 20)}
     assert state[(1, 10)]["pa"] == 3
