@@ -48,7 +48,7 @@ def _overwrite_partitions(spark: SparkSession, path: str, rows: DataFrame, years
             spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/game_year={year}")
 
 
-def _candidates(pitches: DataFrame) -> DataFrame:
+def landed_candidates(pitches: DataFrame) -> DataFrame:
     """Latest version of each landed pitch key, typed; ``events`` is null when the
     version does not qualify as a PA (which removes the key on merge)."""
     latest = latest_versions(pitches, list(PA_RAW_COLUMNS))
@@ -78,7 +78,7 @@ def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) ->
     holding a batch key, before or after the merge, are rewritten.
     """
     staging = work_dir(spark, "pa_merge_staging")
-    candidates = _candidates(batch)
+    candidates = landed_candidates(batch)
     candidates.write.mode("overwrite").parquet(f"{staging}/batch")
     candidates = spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/batch")
     stored = read_pa_table(spark, path)

@@ -3,13 +3,16 @@
 The stream reads new Parquet files of the landing folder with Structured
 Streaming; each micro-batch is applied in ``foreachBatch``:
 
-1. the groups the batch can change are recorded once per batch id
-   (write-ahead: a replay reuses the record);
+1. what the batch changes is recorded once per batch id (write-ahead: a
+   replay reuses the record): the old and new version of every pitch key the
+   batch wins, and the groups those versions belong to;
 2. the batch is merged into the stored PA table (latest ``fetched_at`` wins,
    a key whose latest version no longer qualifies is removed; a replay
    changes nothing);
-3. each rollup recomputes the recorded groups from the PA table and appends
-   them, tagged with the batch id, to its update log.
+3. additive rollups (every column a sum) append per-group deltas, new minus
+   old contribution, computed from the change record alone, so a batch costs
+   its own size; rollups with a maximum recompute the recorded groups from
+   the partitions of the PA table they touch and append them to an update log.
 
 Progress lives in the stream checkpoint, so a stopped job restarts with the
 next unprocessed files; every step is idempotent for a replayed batch, so
@@ -30,7 +33,12 @@ from batterbox.codes import MATCHUP_RATE_STATS
 from batterbox.functions import woba_weight_milli
 from batterbox.schema import PA_COLUMNS, PITCH_KEY, RAW_PITCH_SCHEMA
 from batterbox.session import path_exists, write_text_file
-from batterbox.sources.pa_store import ensure_pa_table, merge_plate_appearances, read_pa_table
+from batterbox.sources.pa_store import (
+    ensure_pa_table,
+    landed_candidates,
+    merge_plate_appearances,
+    read_pa_table,
+)
 
 
 def daily_rollup_of(pa: DataFrame) -> DataFrame:
@@ -53,39 +61,81 @@ def matchup_counts_of(pa: DataFrame) -> DataFrame:
     )
 
 
+def matchup_count_terms(prefix: str) -> dict:
+    """One PA's contribution to the head-to-head counts, from ``<prefix>`` columns."""
+    ev = F.col(f"{prefix}events")
+    terms = {"pa": F.lit(1).cast("bigint")}
+    for code in MATCHUP_RATE_STATS.values():
+        terms[f"n_{code}"] = (ev == code).cast("bigint")
+    terms["woba_milli"] = woba_weight_milli(ev).cast("bigint")
+    return terms
+
+
 @dataclass(frozen=True)
 class Rollup:
-    """A rollup maintained from the PA table: its group key and aggregate."""
+    """A rollup maintained from the PA table: its group key and how it is updated.
+
+    ``aggregate`` recomputes groups from PA rows; ``terms``, when set, gives one
+    PA's additive contribution, so the rollup is kept as summed deltas.
+    """
 
     keys: tuple[str, ...]
     aggregate: Callable[[DataFrame], DataFrame]
+    terms: Callable[[str], dict] | None = None
 
 
 ROLLUPS: dict[str, Rollup] = {
     "player_daily": Rollup(("batter", "game_date"), daily_rollup_of),
-    "matchup_counts": Rollup(("batter", "pitcher"), matchup_counts_of),
+    "matchup_counts": Rollup(("batter", "pitcher"), matchup_counts_of, matchup_count_terms),
 }
 
+_VERSION_COLS = ("batter", "pitcher", "game_date", "events", "fetched_at")
+
 
 def _paths(state_dir: str) -> dict[str, str]:
     return {
         "table": f"{state_dir}/pa_table",
         "checkpoint": f"{state_dir}/checkpoint",
-        "affected": f"{state_dir}/affected",
+        "changes": f"{state_dir}/changes",
         "updates": f"{state_dir}/updates",
     }
 
 
-def _batch_groups(spark: SparkSession, table: str, batch: DataFrame, rollup: Rollup) -> DataFrame:
-    """Groups a batch can change: those of its rows and of the stored rows of its keys."""
-    from batterbox.functions import parse_date
+def _changes(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Old (stored) and new (winning) version of each pitch key the batch changes.
 
-    new = batch.select(*[parse_date("game_date").alias(k) if k == "game_date" else F.col(k) for k in rollup.keys])
-    stored = read_pa_table(spark, table).join(batch.select(*PITCH_KEY).distinct(), list(PITCH_KEY), "left_semi")
-    old = stored.select(*rollup.keys)
-    return new.union(old).distinct().filter(
-        F.reduce(F.array(*[F.col(k).isNotNull() for k in rollup.keys]), F.lit(True), lambda a, b: a & b)
+    ``old_*`` columns are null when the key is not stored; ``new_events`` is
+    null when the winning version does not qualify as a PA.
+    """
+    candidates = landed_candidates(batch)
+    stored = read_pa_table(spark, table).join(candidates.select(*PITCH_KEY), list(PITCH_KEY), "left_semi")
+    joined = candidates.select(*PITCH_KEY, *[F.col(c).alias(f"new_{c}") for c in _VERSION_COLS]).join(
+        stored.select(*PITCH_KEY, *[F.col(c).alias(f"old_{c}") for c in _VERSION_COLS]), list(PITCH_KEY), "left"
     )
+    return joined.filter(F.col("old_fetched_at").isNull() | (F.col("new_fetched_at") > F.col("old_fetched_at")))
+
+
+def _groups_of_changes(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    def side(prefix: str) -> DataFrame:
+        cols = [F.col(f"{prefix}{k}").alias(k) for k in keys]
+        present = F.col(f"{prefix}events").isNotNull()
+        return changes.filter(present).select(*cols)
+
+    return side("old_").union(side("new_")).distinct()
+
+
+def _deltas(changes: DataFrame, rollup: Rollup) -> DataFrame:
+    """Per group: the new versions' contributions minus the old versions'."""
+    def side(prefix: str, sign: int) -> DataFrame:
+        rows = changes.filter(F.col(f"{prefix}events").isNotNull())
+        return rows.select(
+            *[F.col(f"{prefix}{k}").alias(k) for k in rollup.keys],
+            *[(col * sign).alias(name) for name, col in rollup.terms(prefix).items()],
+        )
+
+    both = side("old_", -1).unionByName(side("new_", 1))
+    names = list(rollup.terms("new_"))
+    return both.groupBy(*rollup.keys).agg(*[F.sum(n).alias(n) for n in names])
 
 
 def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int,
@@ -93,22 +143,27 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
     """Apply one micro-batch of landed rows (idempotent for a replayed ``batch_id``)."""
     paths = _paths(state_dir)
     ensure_pa_table(spark, paths["table"])
-    for name in rollups:
-        target = f"{paths['affected']}/{name}/batch_id={batch_id}"
-        if not path_exists(spark, f"{target}/_DONE"):
-            _batch_groups(spark, paths["table"], batch, ROLLUPS[name]).write.mode("overwrite").parquet(target)
-            write_text_file(spark, f"{target}/_DONE", "")
+    record = f"{paths['changes']}/batch_id={batch_id}"
+    if rollups and not path_exists(spark, f"{record}/_DONE"):
+        _changes(spark, paths["table"], batch).write.mode("overwrite").parquet(record)
+        write_text_file(spark, f"{record}/_DONE", "")
     merge_plate_appearances(spark, paths["table"], batch)
+    if not rollups:
+        return
+    changes = spark.read.parquet(record)
     for name in rollups:
         rollup = ROLLUPS[name]
-        groups = spark.read.parquet(f"{paths['affected']}/{name}/batch_id={batch_id}")
+        target = f"{paths['updates']}/{name}/batch_id={batch_id}"
+        if rollup.terms is not None:
+            _deltas(changes, rollup).write.mode("overwrite").parquet(target)
+            continue
+        groups = _groups_of_changes(changes, rollup.keys)
         rows = read_pa_table(spark, paths["table"]).select(*PA_COLUMNS)
         if "game_date" in rollup.keys:
             years = [r[0] for r in groups.select(F.year("game_date")).distinct().collect()]
             rows = rows.filter(F.col("game_year").isin(years))
         current = rollup.aggregate(rows.join(groups, list(rollup.keys), "left_semi"))
-        updates = groups.join(current, list(rollup.keys), "left")
-        updates.write.mode("overwrite").parquet(f"{paths['updates']}/{name}/batch_id={batch_id}")
+        groups.join(current, list(rollup.keys), "left").write.mode("overwrite").parquet(target)
 
 
 def run_landing_stream(spark: SparkSession, landing: str, state_dir: str, rollups: Sequence[str] = (),
@@ -139,10 +194,20 @@ def streamed_plate_appearances(spark: SparkSession, state_dir: str) -> DataFrame
 
 
 def streamed_rollup(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """The rollup's current rows: the latest update of each group, empty groups dropped."""
+    """The rollup's current rows, groups without PAs dropped.
+
+    An additive rollup is the sum of its deltas; any other is the latest
+    update of each group.
+    """
     rollup = ROLLUPS[name]
-    path = f"{_paths(state_dir)['updates']}/{name}"
-    log = spark.read.parquet(path)
+    log = spark.read.parquet(f"{_paths(state_dir)['updates']}/{name}")
+    if rollup.terms is not None:
+        names = list(rollup.terms(""))
+        sums = log.groupBy(*rollup.keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+        return sums.filter(F.col("pa") > 0).select(
+            *rollup.keys, *[n for n in names if n != "woba_milli"],
+            (F.col("woba_milli") / F.lit(1e3)).alias("woba_sum"),
+        )
     values = [c for c in log.columns if c not in (*rollup.keys, "batch_id")]
     latest = log.groupBy(*rollup.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*rollup.keys, "_v.*").filter(F.col("pa") > 0)
