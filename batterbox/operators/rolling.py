@@ -376,6 +376,7 @@ def attach_rolling_features(
     windows: Mapping[int, tuple[str, ...]] | None = None,
     start: str | dt.date = "2016-01-01",
     name_prefix: str | None = None,
+    fitted_range: tuple[str | dt.date, str | dt.date] | None = None,
 ) -> DataFrame:
     """Give each row (a PA or a scoring request) its player's trailing stats as of its day.
 
@@ -387,10 +388,19 @@ def attach_rolling_features(
     The per-day stats are re-partitioned on the full join key, so the large
     side is spread by (player, day) and a popular player never lands in one
     task; AQE turns the join into a broadcast when the stats are small.
+
+    ``fitted_range=(start, end)`` says that ``rows`` are PAs of the history
+    the rollup was fitted on: every (player, day) within the range is then
+    already a rollup row, so only days outside it are added as probes, which
+    saves a distinct over all rows and keeps the window input to the rollup.
     """
     windows = dict(windows or {365: FULL_STATS})
     prefix = f"{role}_" if name_prefix is None else name_prefix
-    keys = rows.select(role, "game_date").distinct()
+    probes = rows
+    if fitted_range is not None:
+        lo, hi = (_date(d) for d in fitted_range)
+        probes = rows.filter((F.col("game_date") < F.lit(lo)) | (F.col("game_date") > F.lit(hi)))
+    keys = probes.select(role, "game_date").distinct()
     feats = player_day_features(daily, keys, role, windows, start).repartition(role, "game_date")
     joined = rows.join(feats, [role, "game_date"], "left")
     side = side_of(OPPOSING_HAND[role])

@@ -81,6 +81,7 @@ def add_features(
     park_missing: str | int = "raise",
     matchup_state: DataFrame | None = None,
     daily_states: Mapping[str, DataFrame] | None = None,
+    rows_are_history: bool = False,
 ) -> DataFrame:
     """Add the chosen feature groups to ``rows`` (PAs or scoring requests).
 
@@ -88,6 +89,8 @@ def add_features(
     game-state columns, ``batter``, ``pitcher``, ``game_date``, ``stand``,
     ``p_throws``, ``home_team`` and ``game_year``.  Fitted states can be passed
     in (``daily_states`` by role, ``matchup_state``) to score with saved state.
+    ``rows_are_history=True`` says ``rows`` are the history's own PAs, which
+    lets the window step skip probing days it has already fitted.
     """
     out = rows
     for role in ("batter", "pitcher"):
@@ -96,7 +99,8 @@ def add_features(
             daily = (daily_states or {}).get(role)
             if daily is None:
                 daily = rolling.daily_rollup(history, role, start, end)
-            out = rolling.attach_rolling_features(out, daily, role, windows, start)
+            fitted = (start, end) if rows_are_history and daily_states is None else None
+            out = rolling.attach_rolling_features(out, daily, role, windows, start, fitted_range=fitted)
     if "h2h" in groups:
         if point_in_time:
             out = mu.point_in_time_matchup_features(history, out)
@@ -133,7 +137,8 @@ def feature_matrix(
     start_d = start if isinstance(start, dt.date) else dt.date.fromisoformat(start)
     rows = pa.select(*_CARRIED)
     feats = add_features(
-        rows, pa, calendar, park_table, start, end, groups, point_in_time, keep_all_pairs, park_missing
+        rows, pa, calendar, park_table, start, end, groups, point_in_time, keep_all_pairs, park_missing,
+        rows_are_history=True,
     )
     kept = feats.filter(F.col("game_date") >= F.lit(start_d + dt.timedelta(days=warmup_days)))
     return kept.select("pa_id", *feature_columns(groups), label_index("events").alias("label"))

@@ -64,3 +64,32 @@ def test_leakage_free_matrix_is_causal(spark, mid_dir):
         early.filter(F.col("game_date") == cut).withColumn("events", F.lit("hr"))),
         early.select("pa_id", "batter", "pitcher", "game_date"))
     assert sorted(full.collect()) == sorted(part.collect())
+
+
+def test_feature_matrix_agrees_with_its_parts(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from batterbox.plans import jobs
+
+    pa = plate_appearances(spark, mid_dir)
+    calendar = read_table(spark, mid_dir, "season_calendar")
+    matrix = feature_matrix(pa, calendar, complete_park_factors(spark, mid_dir), TRAIN_START, TRAIN_END).cache()
+    parts = (
+        jobs.game_state_features(spark, mid_dir)
+        .join(jobs.attach_matchup_features(spark, mid_dir), "pa_id")
+        .join(jobs.attach_park_factors(spark, mid_dir), "pa_id")
+    )
+    cols = [c for c in parts.columns if c != "pa_id"]
+    joined = matrix.alias("m").join(parts.alias("p"), "pa_id")
+    assert joined.count() == matrix.count()
+    diff = joined.filter(
+        F.reduce(F.array(*[~F.col(f"m.{c}").eqNullSafe(F.col(f"p.{c}")) for c in cols]), F.lit(False),
+                 lambda a, b: a | b)
+    )
+    assert diff.count() == 0
+    stats = jobs.rolling_pa(spark, mid_dir).withColumnRenamed("pa", "expected")
+    with_day = matrix.join(pa.select("pa_id", "batter", "game_date"), "pa_id")
+    check = with_day.join(stats, (with_day.batter == stats.batter) & (with_day.game_date == stats.day))
+    assert check.filter(F.col("batter_365d_pa") != F.col("expected")).count() == 0
+    assert check.count() == matrix.count()
+    matrix.unpersist()

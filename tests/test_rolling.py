@@ -131,3 +131,15 @@ def test_rookie_prior(spark):
     pa = golden_pa(spark)
     out = rolling.rolling_rate_rookie_prior(pa, "batter", N, START, END).collect()
     assert all(r["hr_rate"] == 0.1 for r in out)
+
+
+def test_fitted_range_shortcut_gives_the_same_rows(spark):
+    """Scoring the history's own PAs with or without probing every day agrees,
+    including PAs dated outside the fitted range."""
+    pa = golden_pa(spark)
+    daily = rolling.daily_rollup(pa, "batter", "2023-04-02", "2023-04-07")
+    windows = {N: rolling.FULL_STATS}
+    a = rolling.attach_rolling_features(pa, daily, "batter", windows, "2023-04-02").collect()
+    b = rolling.attach_rolling_features(pa, daily, "batter", windows, "2023-04-02",
+                                        fitted_range=("2023-04-02", "2023-04-07")).collect()
+    assert sorted(a) == sorted(b)
