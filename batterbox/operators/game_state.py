@@ -1,7 +1,7 @@
 """Game-state features of a plate appearance: the situation before the pitch.
 
 All are row-wise built-in expressions except the season start, which joins the
-season calendar.  The calendar has one row per season, so it is broadcast.
+season calendar (one row per season); Spark broadcasts it after checking its size.
 """
 
 from __future__ import annotations
@@ -47,10 +47,11 @@ def with_days_since_start(df: DataFrame, calendar: DataFrame, date_col: str = "g
     """Add ``days_since_start``: days from the opening day of the date's calendar year.
 
     Negative before opening day (spring games), null when the calendar lacks
-    the year.  The calendar holds one row per season, so it is broadcast.
+    the year.  The calendar holds one row per season; the join strategy is
+    left to Spark's size checks, which broadcast a table this small.
     """
     cal = calendar.select(F.col("season").alias("_season"), F.col("opening_day").alias("_opening"))
-    joined = df.join(F.broadcast(cal), F.year(F.col(date_col)) == F.col("_season"), "left")
+    joined = df.join(cal, F.year(F.col(date_col)) == F.col("_season"), "left")
     return joined.withColumn(
         "days_since_start", F.datediff(F.col(date_col), F.col("_opening")).cast("int")
     ).drop("_season", "_opening")

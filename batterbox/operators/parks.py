@@ -2,7 +2,9 @@
 
 Records come from :mod:`batterbox.sources.park_pages`.  The club table and the
 factor table are dimensions bounded by the league (one row per club, and one
-per team and page year), so they are broadcast to the plate appearances.
+per team and page year).  Joins to them carry no broadcast hint: Spark checks
+their measured size (statically and again with AQE at run time) against
+``spark.sql.autoBroadcastJoinThreshold`` and broadcasts them when they fit.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def map_club_to_team(records: DataFrame, clubs: DataFrame) -> DataFrame:
     A renamed club keeps its code, because the club table lists both names.
     """
     names = clubs.select(F.col("club_name").alias("_club"), F.col("team_code").alias("_code"))
-    joined = records.join(F.broadcast(names), F.col("club") == F.col("_club"), "left")
+    joined = records.join(names, F.col("club") == F.col("_club"), "left")
     return joined.withColumn("team", F.coalesce(F.col("_code"), F.lit(UNKNOWN_TEAM))).drop("_club", "_code")
 
 
@@ -68,7 +70,7 @@ def _team_years(clubs: DataFrame, page_years: DataFrame, first_year: int, last_y
         "team", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
     )
     years = page_years.select(F.col("year").cast("int").alias("year")).distinct()
-    return grid.join(F.broadcast(years), "year", "left_semi")
+    return grid.join(years, "year", "left_semi")
 
 
 def missing_teams(
@@ -141,7 +143,7 @@ def park_coverage_audit(
         F.size("years").cast("int").alias("n_years"),
         F.array_except(F.sequence(F.lit(first_year), F.lit(last_year)), F.col("years")).alias("missing_years"),
     )
-    return gaps.join(F.broadcast(teams_per_stat), "stat").select(
+    return gaps.join(teams_per_stat, "stat").select(
         "team", "stat", "n_years", "missing_years", "n_teams"
     )
 
@@ -151,14 +153,14 @@ def attach_park_factors(rows: DataFrame, table: DataFrame, missing: str | int =
 
     A (team, year) absent from the table fails the job with an error naming it,
     unless ``missing`` is a number to fill instead.  The table holds one row per
-    team and page year, a size fixed by the league, so it is broadcast.
+    team and page year; Spark broadcasts it when its measured size allows.
     """
     t = table.select(
         F.col("team").alias("_team"), F.col("year").alias("_year"),
         *[F.col(c).alias(f"park_{c[2:]}") for c in FACTOR_COLUMNS],
     )
     joined = rows.join(
-        F.broadcast(t),
+        t,
         (F.col("home_team") == F.col("_team")) & (F.col("game_year") == F.col("_year")),
         "left",
     )

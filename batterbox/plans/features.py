@@ -12,8 +12,8 @@ Groups, in column order (72 features by default):
 
 Plan: one shuffle per role joins that role's per-day stats (both window lengths
 from one window operator), one shuffle joins the head-to-head state, and the
-row-wise game state and broadcast park factors come last, so the shuffled rows
-stay narrow.  The warm-up year is trimmed after the windows, so kept rows still
+row-wise game state and the small park-factor join come last, so the shuffled
+rows stay narrow.  The warm-up year is trimmed after the windows, so kept rows still
 see the history before them.
 """
 
