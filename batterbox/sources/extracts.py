@@ -99,34 +99,31 @@ def scan_season_team(
 ) -> DataFrame:
     """Read the header CSV extracts of a seasons x teams grid, skipping missing ones.
 
-    Each extract is read by its own header (files may order columns
-    differently), typed with ``schema``, and tagged with ``season`` and
-    ``team`` from its path.  Only the listed folders are opened.
+    Only the listed folders are opened, in one scan.  Columns are bound by
+    header name: the header of the first extract fixes the column order, and
+    Spark checks every other file's header against it, so a file with columns
+    in another order fails instead of being read by position.  Values are typed
+    with ``schema``; ``season`` and ``team`` come from each file's path.
     """
     pattern = _layout_regex(layout)
-    frames = []
-    for season in seasons:
-        for team in teams:
-            folder = layout.format(base=base.rstrip("/"), season=season, team=team)
-            if not path_exists(spark, folder):
-                continue
-            raw = _csv_reader(spark).csv(folder)
-            cols = [typed_column(f.name, f) for f in schema.fields if f.name in raw.columns]
-            frames.append(
-                raw.select(*cols, F.col("_metadata.file_path").alias("_path")).select(
-                    *[f.name for f in schema.fields if f.name in raw.columns],
-                    F.regexp_extract("_path", pattern, 1).cast("int").alias("season"),
-                    F.regexp_extract("_path", pattern, 2).alias("team"),
-                )
-            )
-    if not frames:
-        fields = [f for f in schema.fields if f.name not in ("season", "team")]
-        empty = T.StructType(fields + [T.StructField("season", T.IntegerType()), T.StructField("team", T.StringType())])
+    folders = [
+        layout.format(base=base.rstrip("/"), season=season, team=team)
+        for season in seasons for team in teams
+    ]
+    folders = [f for f in folders if path_exists(spark, f)]
+    wanted = [f for f in schema.fields if f.name not in ("season", "team")]
+    if not folders:
+        empty = T.StructType(wanted + [T.StructField("season", T.IntegerType()), T.StructField("team", T.StringType())])
         return spark.createDataFrame([], empty)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    header = _csv_reader(spark).csv(folders[0]).columns
+    file_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+    raw = _csv_reader(spark).option("enforceSchema", False).schema(file_schema).csv(folders)
+    present = [f for f in wanted if f.name in header]
+    return raw.select(
+        *[typed_column(f.name, f) for f in present],
+        F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).cast("int").alias("season"),
+        F.regexp_extract(F.col("_metadata.file_path"), pattern, 2).alias("team"),
+    )
 
 
 def union_extracts(frames: Iterable[DataFrame]) -> DataFrame:
@@ -146,12 +143,13 @@ def land_raw_partitions(pitches: DataFrame, path: str, n_partitions: int | None
 
     Rows are range-partitioned on (season, team, newest-first sort key), so a
     large season/team spreads over several tasks and files whose order follows
-    the range, and each task sorts only its own range.
+    the range, and each task sorts only its own range.  The number of ranges
+    is ``spark.sql.shuffle.partitions`` unless given.
     """
     order = [F.col("season"), F.col("team")] + [F.desc(c) for c in NEWEST_FIRST]
-    n = n_partitions or pitches.sparkSession.sparkContext.defaultParallelism
+    ranged = pitches.repartitionByRange(n_partitions, *order) if n_partitions else pitches.repartitionByRange(*order)
     (
-        pitches.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy("season", "team")

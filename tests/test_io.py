@@ -87,3 +87,14 @@ def test_landing_layout(spark, tmp_path):
     back = spark.read.schema(rows.schema).parquet(str(tmp_path / "land"))
     assert sorted(back.select(*rows.columns).collect()) == sorted(rows.collect())
     assert back.filter(F.col("team") == "OWL").count() == 1
+
+
+def test_season_team_scan_rejects_reordered_files(spark, tmp_path):
+    base = tmp_path / "grid"
+    (base / "season=2019" / "team=HER").mkdir(parents=True)
+    (base / "season=2019" / "team=OWL").mkdir(parents=True)
+    (base / "season=2019" / "team=HER" / "a.csv").write_text("game_pk,on_1b\n1,2.0\n")
+    (base / "season=2019" / "team=OWL" / "b.csv").write_text("on_1b,game_pk\n3.0,4\n")
+    df = extracts.scan_season_team(spark, str(base), [2019], ["HER", "OWL"], struct_of("game_pk bigint, on_1b double"))
+    with pytest.raises(Exception):
+        df.collect()
