@@ -104,6 +104,9 @@ def materialize(spark: SparkSession, df, name: str):
     return spark.read.schema(df.schema).parquet(path)
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
@@ -117,7 +120,7 @@ def ship_package(spark: SparkSession) -> None:
     import batterbox
 
     sc = spark.sparkContext
-    if sc.getConf().get("spark.batterbox.shipped", "") == "1" or getattr(sc, "_batterbox_zip", None):
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(batterbox.__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="batterbox-pkg-"), "batterbox.zip")
@@ -128,4 +131,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
-    sc._batterbox_zip = zip_path
+    _SHIPPED.add(sc.applicationId)

@@ -93,3 +93,20 @@ def test_feature_matrix_agrees_with_its_parts(spark, mid_dir):
     assert check.filter(F.col("batter_365d_pa") != F.col("expected")).count() == 0
     assert check.count() == matrix.count()
     matrix.unpersist()
+
+
+def test_stages_fitted_separately_match_pipeline_fit(spark):
+    """Fitting each stage on the raw history gives the same features as Pipeline.fit."""
+    from batterbox.plans.stages import feature_pipeline, fit_feature_stages
+
+    from test_rolling import golden_pa
+
+    pa = golden_pa(spark)
+    calendar = spark.createDataFrame([(2023, __import__("datetime").date(2023, 3, 30))], "season int, opening_day date")
+    table = spark.createDataFrame([("HER", 2023, 1, 2, 3, 4, 5)],
+                                  "team string, year int, f_1b int, f_2b int, f_3b int, f_hr int, f_bb int")
+    pipe = feature_pipeline(calendar, table, "2023-04-01", "2023-04-08")
+    a = pipe.fit(pa).transform(pa)
+    b = fit_feature_stages(pa, pipe).transform(pa)
+    assert a.columns == b.columns
+    assert sorted(a.collect()) == sorted(b.collect())
