@@ -38,22 +38,43 @@ def column_profile(df: DataFrame) -> DataFrame:
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
     """Exact per-key median of non-null values (mean of the two middle ones for an even count).
 
-    Values are first counted per (key, value) with a partial aggregate, so a
-    key with many rows but few distinct values stays small; a running count
-    over the distinct values then finds the middle ranks.
+    No key is ever held by one task:
+
+    1. values are counted per (key, value) with a partial aggregate;
+    2. those counts are range-partitioned on (key, value) and stored, so a key
+       with many distinct values spans several slices, each a contiguous range;
+    3. each slice's count per key, summed over the slices before it, gives the
+       slice's rank offset (a table of at most keys + slices rows);
+    4. ranks inside a slice come from a running count over that slice alone,
+       and the rows holding the middle ranks give the median.
     """
+    from batterbox.session import materialize
+
+    spark = df.sparkSession
     counts = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value)
-    cum = counts.select(
-        key, value, "_c",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
-        F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
+    sliced = materialize(
+        spark, counts.repartitionByRange(key, value).withColumn("_slice", F.spark_partition_id()), "median_slices"
+    )
+    per_slice = sliced.groupBy(key, "_slice").agg(F.sum("_c").alias("_sc"))
+    offsets = per_slice.select(
+        key, "_slice",
+        F.coalesce(F.sum("_sc").over(
+            Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        ), F.lit(0)).alias("_offset"),
+        F.sum("_sc").over(Window.partitionBy(key)).alias("_n"),
     )
+    ranked = sliced.select(
+        key, value, "_slice", "_c",
+        F.sum("_c").over(
+            Window.partitionBy(key, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        ).alias("_upto_in_slice"),
+    ).join(offsets, [key, "_slice"])
+    upto = F.col("_offset") + F.col("_upto_in_slice")
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    hit_lo = (F.col("_upto") - F.col("_c") < lo) & (F.col("_upto") >= lo)
-    hit_hi = (F.col("_upto") - F.col("_c") < hi) & (F.col("_upto") >= hi)
-    picked = cum.groupBy(key).agg(
+    hit_lo = (upto - F.col("_c") < lo) & (upto >= lo)
+    hit_hi = (upto - F.col("_c") < hi) & (upto >= hi)
+    picked = ranked.filter(hit_lo | hit_hi).groupBy(key).agg(
         F.max(F.when(hit_lo, F.col(value))).alias("_lo"),
         F.max(F.when(hit_hi, F.col(value))).alias("_hi"),
     )

@@ -60,3 +60,17 @@ def test_column_profile_counts_nulls(spark):
     prof = {r["column_name"]: r for r in profile.column_profile(df).collect()}
     assert prof["launch_speed"]["null_count"] == sum(r["launch_speed"] is None for r in rows)
     assert prof["launch_speed"]["data_type"] == "double" and prof["pa_id"]["row_count"] == len(rows)
+
+
+def test_exact_median_with_one_hot_key(spark):
+    """A key with many distinct values spread over several slices still gets its exact median."""
+    rnd = np.random.default_rng(9)
+    hot = rnd.normal(90, 10, size=4001)
+    rows = [(1, float(v)) for v in hot] + [(2, 5.0), (2, 7.0), (3, None)]
+    df = spark.createDataFrame(rows, "k long, v double").repartition(8)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r["k"]: r["median"] for r in profile.exact_median(df, "k", "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == {1: float(np.median(hot)), 2: 6.0}
