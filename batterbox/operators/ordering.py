@@ -1,14 +1,14 @@
 """Newest-first ordering of plate appearances, as a distributed rank.
 
 A global ``row_number`` without a partition key would funnel every row through
-one task.  Instead the rank is built in three levels whose sizes are bounded
-by the calendar and the game, not by the data volume:
+one task.  Instead rows are range-partitioned on the sort key and stored, each
+slice numbers its own rows, and a slice's offset is the number of rows in the
+slices before it, taken from a table with one row per slice:
 
-1. PAs per day, with a running total over days (one row per calendar day);
-2. PAs per game within a day, with a running total partitioned by day;
-3. the row's position within its game.
+rank = rows in earlier slices + position inside the slice.
 
-rank = PAs on later days + PAs in later games that day + position in the game.
+No slice is larger than a range partition, whatever the skew of any day or
+game, and the offset table is bounded by the number of partitions.
 """
 
 from __future__ import annotations
@@ -16,42 +16,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batterbox.session import materialize
+
 SORT_COLUMNS: tuple[str, ...] = ("game_date", "game_pk", "at_bat_number", "pitch_number", "pa_id")
 
 
 def sort_newest_first(pa: DataFrame) -> DataFrame:
     """Each PA's 1-based rank, newest first by date, game, at-bat, pitch, then pa_id."""
+    order = [F.desc(c) for c in SORT_COLUMNS]
     rows = pa.select(*SORT_COLUMNS)
-    per_game = rows.groupBy("game_date", "game_pk").agg(F.count(F.lit(1)).alias("n_game"))
-    per_day = per_game.groupBy("game_date").agg(F.sum("n_game").alias("n_day"))
-    # The day table has one row per calendar day played, so its running total is small.
-    days_after = per_day.select(
-        "game_date",
-        (F.coalesce(F.sum("n_day").over(
-            Window.orderBy(F.desc("game_date")).rowsBetween(Window.unboundedPreceding, -1)
-        ), F.lit(0))).alias("before_day"),
-    )
-    games_after = per_game.select(
-        "game_date", "game_pk",
-        (F.coalesce(F.sum("n_game").over(
-            Window.partitionBy("game_date").orderBy(F.desc("game_pk")).rowsBetween(Window.unboundedPreceding, -1)
-        ), F.lit(0))).alias("before_game"),
-    )
-    offsets = games_after.join(days_after, "game_date").select(
-        "game_date", "game_pk", (F.col("before_day") + F.col("before_game")).alias("offset")
+    sliced = materialize(
+        pa.sparkSession, rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "rank_slices"
     )
-    in_game = rows.withColumn(
-        "pos",
-        F.row_number().over(
-            Window.partitionBy("game_date", "game_pk").orderBy(
-                F.desc("at_bat_number"), F.desc("pitch_number"), F.desc("pa_id")
-            )
-        ),
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per slice: the running total over slices is a small table.
+    offsets = sizes.select(
+        "_slice",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
     )
-    ranked = in_game.join(offsets, ["game_date", "game_pk"])
+    positioned = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    ranked = positioned.join(offsets, "_slice")
     return ranked.select(
         "pa_id",
-        (F.col("offset") + F.col("pos")).cast("bigint").alias("rank"),
+        (F.col("_offset") + F.col("_pos")).cast("bigint").alias("rank"),
         "game_date", "game_pk", "at_bat_number", "pitch_number",
     )
 
