@@ -110,3 +110,25 @@ def test_stages_fitted_separately_match_pipeline_fit(spark):
     b = fit_feature_stages(pa, pipe).transform(pa)
     assert a.columns == b.columns
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_saved_stages_reload_and_score_identically(spark, tmp_path):
+    import datetime as dt
+
+    from batterbox.plans.stages import feature_pipeline, fit_feature_stages, load_fitted_stages, save_fitted_stages
+
+    from test_rolling import golden_pa
+
+    pa = golden_pa(spark)
+    calendar = spark.createDataFrame([(2023, dt.date(2023, 3, 30))], "season int, opening_day date")
+    table = spark.createDataFrame([("HER", 2023, 1, 2, 3, 4, 5)],
+                                  "team string, year int, f_1b int, f_2b int, f_3b int, f_hr int, f_bb int")
+    model = fit_feature_stages(pa, feature_pipeline(calendar, table, "2023-04-01", "2023-04-08"))
+    save_fitted_stages(model, str(tmp_path / "stages"))
+    fresh = spark.newSession()
+    reloaded = load_fitted_stages(fresh, str(tmp_path / "stages"), model)
+    assert reloaded.stages[1].getOrDefault("role") == "batter"
+    assert reloaded.stages[2].getOrDefault("role") == "pitcher"
+    before = sorted(model.transform(pa).collect())
+    after = sorted(reloaded.transform(pa).collect())
+    assert before == after
