@@ -111,9 +111,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
     Jobs that run NumPy inside tasks (``mapInPandas``) need the package on the
-    executors.  When it is not installed there, a zip of its source is added
-    with ``addPyFile`` once per application.
+    executors.  When it is not installed there, a zip of its source is written
+    under the shared checkpoint folder and added with ``addPyFile`` once per
+    application.
     """
+    import io
     import os
     import zipfile
 
@@ -123,12 +125,19 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(batterbox.__file__))
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="batterbox-pkg-"), "batterbox.zip")
-    with zipfile.ZipFile(zip_path, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    zip_path = f"{work_dir(spark, 'package')}/batterbox.zip"
+    fs, jpath = _fs(spark, zip_path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(zip_path)
     _SHIPPED.add(sc.applicationId)
