@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batterbox.codes import EPSILON, LABELS, RATE_STATS
-from batterbox.functions import side_of, woba_weight_milli
+from batterbox.functions import woba_weight_milli
 
 # Opposing hand of each role: a batter faces the pitcher's hand and vice versa.
 OPPOSING_HAND: dict[str, str] = {"batter": "p_throws", "pitcher": "stand"}
@@ -403,17 +403,17 @@ def attach_rolling_features(
     keys = probes.select(role, "game_date").distinct()
     feats = player_day_features(daily, keys, role, windows, start).repartition(role, "game_date")
     joined = rows.join(feats, [role, "game_date"], "left")
-    side = side_of(OPPOSING_HAND[role])
+    hand = OPPOSING_HAND[role]
     out_cols = []
     for n_days, stats in windows.items():
         src = f"{n_days}d_"
         for stat in stats:
-            if stat == "ppa":
-                v = F.when(side == "R", F.col(f"{src}pa_vs_r")).otherwise(F.col(f"{src}pa_vs_l"))
-            elif stat == "pwoba":
-                v = F.when(side == "R", F.col(f"{src}woba_vs_r")).otherwise(F.col(f"{src}woba_vs_l"))
+            if stat in ("ppa", "pwoba"):
+                base = "pa_vs" if stat == "ppa" else "woba_vs"
+                # Only an exact 'R' reads the right-handed side; anything else reads 'L'.
+                value = f"CASE WHEN `{hand}` = 'R' THEN `{src}{base}_r` ELSE `{src}{base}_l` END"
             else:
-                v = F.col(f"{src}{stat}")
-            zero = F.lit(0).cast("bigint") if stat in ("pa", "ppa") else F.lit(0.0)
-            out_cols.append(F.coalesce(v, zero).alias(f"{prefix}{n_days}d_{stat}"))
+                value = f"`{src}{stat}`"
+            zero = "CAST(0 AS BIGINT)" if stat in ("pa", "ppa") else "0D"
+            out_cols.append(F.expr(f"coalesce({value}, {zero})").alias(f"{prefix}{n_days}d_{stat}"))
     return joined.select(*[F.col(c) for c in rows.columns], *out_cols)
