@@ -3,6 +3,8 @@
 Rows carry the winning ``fetched_at`` so later landings can be merged.  Merges
 and rebuilds rewrite only the partitions they touch: new contents are staged
 under the checkpoint folder, then swapped in with dynamic partition overwrite.
+Files are sorted by (game_date, batter), so Parquet row-group statistics let
+a date filter skip most of a partition.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ def read_pa_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_pa_table(df: DataFrame, path: str) -> None:
     """Write PA rows (with ``fetched_at``) as a new table partitioned by game_year."""
-    df.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("game_year").parquet(path)
+    df.select(*STORE_COLUMNS).sortWithinPartitions("game_date", "batter") \
+        .write.mode("overwrite").partitionBy("game_year").parquet(path)
 
 
 def _overwrite_partitions(spark: SparkSession, path: str, rows: DataFrame, years: Iterable[int]) -> None:
@@ -36,6 +39,7 @@ def _overwrite_partitions(spark: SparkSession, path: str, rows: DataFrame, years
     years = sorted(set(years))
     (
         rows.select(*STORE_COLUMNS)
+        .sortWithinPartitions("game_date", "batter")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("game_year")

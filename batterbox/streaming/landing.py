@@ -12,12 +12,13 @@ Streaming; each micro-batch is applied in ``foreachBatch``:
 3. additive rollups (every column a sum) append per-group deltas, new minus
    old contribution, computed from the change record alone, so a batch costs
    its own size; rollups with a maximum recompute the recorded groups from
-   the partitions of the PA table they touch and append them to an update log.
+   the PA table, reading only row groups of the dates involved, and append them
+   to an update log.
 
 Progress lives in the stream checkpoint, so a stopped job restarts with the
 next unprocessed files; every step is idempotent for a replayed batch, so
-nothing is lost or counted twice.  A rollup reads as the latest update of
-each group.  Rows are never dropped for lateness: versions are ordered by
+nothing is lost or counted twice.  An additive rollup reads as the sum of its
+deltas, any other as the latest update of each group.  Rows are never dropped for lateness: versions are ordered by
 ``fetched_at``, not by arrival.
 """
 
@@ -160,8 +161,10 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
         groups = _groups_of_changes(changes, rollup.keys)
         rows = read_pa_table(spark, paths["table"]).select(*PA_COLUMNS)
         if "game_date" in rollup.keys:
-            years = [r[0] for r in groups.select(F.year("game_date")).distinct().collect()]
-            rows = rows.filter(F.col("game_year").isin(years))
+            # The dates a batch touches are few; as stored files are sorted by
+            # date, a filter on them lets Parquet skip the other row groups.
+            dates = [r[0] for r in groups.select("game_date").distinct().collect()]
+            rows = rows.filter(F.col("game_date").isin(dates))
         current = rollup.aggregate(rows.join(groups, list(rollup.keys), "left_semi"))
         groups.join(current, list(rollup.keys), "left").write.mode("overwrite").parquet(target)
 
