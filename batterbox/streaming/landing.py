@@ -18,8 +18,8 @@ Streaming; each micro-batch is applied in ``foreachBatch``:
 Progress lives in the stream checkpoint, so a stopped job restarts with the
 next unprocessed files; every step is idempotent for a replayed batch, so
 nothing is lost or counted twice.  An additive rollup reads as the sum of its
-deltas, any other as the latest update of each group.  Rows are never dropped for lateness: versions are ordered by
-``fetched_at``, not by arrival.
+deltas, any other as the latest update of each group.  Rows are never dropped
+for lateness: versions are ordered by ``fetched_at``, not by arrival.
 """
 
 from __future__ import annotations
