@@ -118,3 +118,20 @@ def validate_raw_pitches(pitches: DataFrame) -> DataFrame:
         .when(F.col("events").isNotNull() & ~F.col("events").isin(known), F.lit("unknown_event"))
     )
     return pitches.withColumn("reason", reason)
+
+
+def stage_validated(pitches: DataFrame, out: str) -> None:
+    """Write passing rows to ``out/staging``, failing rows with their reason to
+    ``out/quarantine`` and the row count per reason to ``out/report`` (JSON).
+
+    Rows are tagged once and stored, so both outputs come from the same pass.
+    """
+    spark = pitches.sparkSession
+    validate_raw_pitches(pitches).write.mode("overwrite").partitionBy("reason").parquet(f"{out}/tagged")
+    stored = spark.read.parquet(f"{out}/tagged")
+    stored.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/staging")
+    stored.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    counts = stored.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.coalesce("reason", F.lit("passed")).alias("reason"), "n_rows"
+    )
+    counts.coalesce(1).write.mode("overwrite").json(f"{out}/report")

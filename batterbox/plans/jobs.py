@@ -74,16 +74,7 @@ def validate_raw_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the quarantine table.
     """
     out = work_dir(spark, "validated_pitches")
-    tagged = prepare.validate_raw_pitches(read_pitches(spark, data_dir))
-    tagged.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/tagged")
-    stored = spark.read.parquet(f"{out}/tagged")
-    stored.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/staging")
-    stored.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    counts = (
-        stored.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.coalesce("reason", F.lit("passed")).alias("reason"), "n_rows")
-    )
-    counts.coalesce(1).write.mode("overwrite").json(f"{out}/report")
+    prepare.stage_validated(read_pitches(spark, data_dir), out)
     quarantine = spark.read.parquet(f"{out}/quarantine")
     return quarantine.select(*PITCH_KEY, "fetched_at", "events", "reason")
 

@@ -63,3 +63,15 @@ def test_validation_reasons(spark):
     tagged = prepare.validate_raw_pitches(landed(spark))
     reasons = sorted(r["reason"] for r in tagged.filter("reason IS NOT NULL").collect())
     assert reasons == ["bad_date", "unknown_event", "unknown_event", "unknown_event"]
+
+
+def test_staging_and_quarantine_cover_every_row(spark, tmp_path):
+    rows = landed(spark)
+    out = str(tmp_path / "validated")
+    prepare.stage_validated(rows, out)
+    staging = spark.read.parquet(f"{out}/staging")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    report = {r["reason"]: r["n_rows"] for r in spark.read.json(f"{out}/report").collect()}
+    assert staging.count() + quarantine.count() == rows.count()
+    assert report == {"passed": 8, "bad_date": 1, "unknown_event": 3}
+    assert "reason" not in staging.columns
