@@ -74,3 +74,21 @@ def test_exact_median_with_one_hot_key(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == {1: float(np.median(hot)), 2: 6.0}
+
+
+def test_approx_distinct_players_within_five_percent(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from batterbox.sources.tables import read_pitches
+
+    pitches = read_pitches(spark, mid_dir)
+    approx = {r["game_year"]: r for r in profile.approx_distinct_players(pitches).collect()}
+    exact = pitches.groupBy("game_year").agg(
+        F.count_distinct("batter").alias("b"), F.count_distinct("pitcher").alias("p")).collect()
+    assert len(approx) == len(exact)
+    for r in exact:
+        a = approx[r["game_year"]]
+        assert abs(a["batters_approx"] - r["b"]) <= 0.05 * r["b"]
+        assert abs(a["pitchers_approx"] - r["p"]) <= 0.05 * r["p"]
+    doubled = profile.approx_distinct_players(pitches.unionByName(pitches)).collect()
+    assert sorted(map(tuple, doubled)) == sorted(map(tuple, approx.values()))
