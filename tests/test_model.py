@@ -105,3 +105,24 @@ def test_save_and_reload_in_new_session(spark, tmp_path):
     assert back.history == model.history
     for k in nn.PARAM_NAMES:
         assert np.array_equal(back.params[k], model.params[k])
+
+
+def test_training_job_history(spark, mid_dir):
+    import math
+
+    from batterbox.plans import model_jobs
+
+    hist = sorted(model_jobs.train_outcome_classifier(spark, mid_dir).collect(), key=lambda r: r["epoch"])
+    assert [r["epoch"] for r in hist] == list(range(1, 11))
+    for r in hist:
+        assert math.isfinite(r["train_loss"]) and r["train_loss"] > 0 and 0 <= r["train_acc"] <= 1
+        assert math.isfinite(r["val_loss"]) and r["val_loss"] > 0 and 0 <= r["val_acc"] <= 1
+    assert hist[-1]["val_loss"] < math.log(14)
+
+
+def test_model_roundtrip_job_scores_identically(spark, mid_dir):
+    from batterbox.plans import model_jobs
+
+    rows = model_jobs.model_roundtrip(spark, mid_dir).collect()
+    assert rows
+    assert all(r["pred_before"] == r["pred_after"] and r["max_abs_diff"] == 0.0 for r in rows)
