@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,18 +28,20 @@ SMALLEST_CLASS = 8
 FILTER_BITS = 23
 
 
+@lru_cache(300_000)
+def _word_hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+
+
 def shingle_hashes(text: str, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """64-bit hashes of a text's word shingles, in order; a shorter text is one shingle."""
     words = WORD.findall(text.lower())
-    if not words:
-        return np.zeros(0, np.uint64)
-    joined = " ".join(words).encode("utf-8", "surrogatepass")
-    lengths = np.fromiter((len(w.encode("utf-8", "surrogatepass")) for w in words), np.int64, len(words))
-    ends = np.cumsum(lengths + 1) - 1
-    starts = ends - lengths
+    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
     last = min(shingle_words, len(words)) - 1
-    spans = zip(starts[: len(words) - last].tolist(), ends[last:].tolist(), strict=True)
-    return np.array([xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in spans], np.uint64)
+    joined = np.zeros(max(len(words) - last, 0) if words else 0, np.uint64)
+    for place in range(last + 1):
+        joined = (joined ^ (joined >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[place : place + len(joined)]
+    return joined
 
 
 def _permuted(hashes: np.ndarray, count: int) -> np.ndarray:
