@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.tables import read_table
+from batterbox.llm.text import small_batches
 from batterbox.session import ship_package
 
 VOCABULARY = "word_bpe_49k.json"
@@ -117,7 +118,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             columns = [batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])

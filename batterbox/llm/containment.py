@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.tables import read_table, store
+from batterbox.llm.text import small_batches, word_hash
 from batterbox.session import ship_package
 
 WORD = re.compile(r"\w+")
@@ -28,15 +27,10 @@ SMALLEST_CLASS = 8
 FILTER_BITS = 23
 
 
-@lru_cache(300_000)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-
-
 def shingle_hashes(text: str, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """64-bit hashes of a text's word shingles, in order; a shorter text is one shingle."""
     words = WORD.findall(text.lower())
-    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    hashes = np.fromiter(map(word_hash, words), np.uint64, len(words))
     last = min(shingle_words, len(words)) - 1
     joined = np.zeros(max(len(words) - last, 0) if words else 0, np.uint64)
     for place in range(last + 1):
@@ -89,7 +83,7 @@ def _candidate_windows(docs: DataFrame, classes: list[int], known: np.ndarray, h
     shift = np.uint64(64 - FILTER_BITS)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, keys_of, shingles_of = [], [], []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 shingles = shingle_hashes(text.as_py())

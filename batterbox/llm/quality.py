@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from batterbox.llm.ranking import with_position
 from batterbox.llm.tables import read_table, store
+from batterbox.llm.text import small_batches, word_hash
 from batterbox.session import ship_package
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -24,11 +23,6 @@ SEED = 17
 REPEATED = 0x9E3779B1
 
 
-@lru_cache(300_000)
-def _token_hash(token: str) -> int:
-    return zlib.crc32(token.encode("utf-8", "surrogatepass"))
-
-
 def ngram_buckets(text: str, buckets: int = BUCKETS) -> np.ndarray:
     """Hash buckets of a text's single tokens and neighbouring pairs, in lower case.
 
@@ -36,7 +30,7 @@ def ngram_buckets(text: str, buckets: int = BUCKETS) -> np.ndarray:
     repetition itself is a feature.
     """
     tokens = TOKEN.findall(text.lower())
-    hashes = np.fromiter(map(_token_hash, tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(word_hash, tokens), np.uint64, len(tokens))
     if not tokens:
         return hashes.astype(np.int64)
     marked = hashes.copy()
@@ -51,7 +45,7 @@ def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column(0):
                 total += np.bincount(ngram_buckets(text.as_py(), buckets), minlength=buckets)
         used = np.flatnonzero(total)
@@ -83,7 +77,7 @@ def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = BUCKET
         return float((log_wanted[found] - np.log(np.maximum(others, 1))).sum() + len(found) * np.log(total - len(found)))
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             weights = [weight(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.tables import read_table
+from batterbox.llm.text import small_batches
 from batterbox.session import path_exists, ship_package, work_dir
 
 ASSIGNMENT = re.compile(
@@ -73,7 +74,7 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: dict[str, int] |
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         schema = pa.schema([("blob", pa.string()), ("rule", pa.string()), ("version", pa.int32()), ("spans", spans_type)])
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for blob, text, missing in zip(*(column for column in batch.columns), strict=True):
                 whole = text.as_py()
@@ -123,12 +124,12 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
 
     def step(done, span):
-        gap = F.substr(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        gap = F.substr(F.col("_text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         marker = F.when(span["start"] >= done["at"], F.lit(REDACTED)).otherwise("")
         return F.struct(F.concat(done["kept"], gap, marker).alias("kept"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    clean = F.aggregate("found", start, step, lambda done: F.concat(done["kept"], F.substr(F.col("text"), done["at"] + 1)))
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
+    clean = F.aggregate("found", start, step, lambda done: F.concat(done["kept"], F.substr(F.col("_text"), done["at"] + 1)))
+    joined = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn("_text", F.col("text"))
     text = F.when(F.col("found").isNull(), F.col("text")).otherwise(clean)
     columns = {"text": text}
     if "n_chars" in docs.columns:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from batterbox.llm.components import connected_components
 from batterbox.llm.tables import read_table, store
+from batterbox.llm.text import small_batches
 from batterbox.session import ship_package
 
 SHINGLE_WORDS = 3
@@ -50,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     ship_package(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             fps = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps, pa.int64())], ["doc_id", "fp"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.tables import read_table, store
+from batterbox.llm.text import small_batches
 from batterbox.session import ship_package
 
 WORD = re.compile(r"\w+")
@@ -158,7 +159,7 @@ def category_probabilities(docs: DataFrame, labels: DataFrame, categories: list[
     width = len(vocabulary)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             chances = np.zeros((batch.num_rows, len(categories)))
             for i, text in enumerate(batch.column(1)):
                 known = [vocabulary[w] for w in _words(text.as_py()) if w in vocabulary]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,13 +98,13 @@ def _calibrated_cut(judged: DataFrame) -> float:
     good, bad = sum(r[1] for r in rows), sum(r[2] for r in rows)
     if not good or not bad:
         return 0.0
-    # Errors when everything below a step is rejected.
+    # Errors when everything up to a step is rejected; the cut lies halfway to the next one.
     best, cut, lost, caught = 1.0, rows[0][0] - 0.005, 0, 0
-    for step, accepted, rejected in rows:
+    for (step, accepted, rejected), (following, _, _) in pairwise([*rows, rows[-1]]):
         lost, caught = lost + accepted, caught + rejected
         errors = lost / good + 1 - caught / bad
         if errors < best:
-            best, cut = errors, step + 0.005
+            best, cut = errors, (step + following) / 2
     return cut
 
 
