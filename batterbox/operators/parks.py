@@ -18,6 +18,7 @@ from batterbox.codes import PARK_DEFAULT, PARK_OVERRIDES, PARK_STATS, UNKNOWN_TE
 from batterbox.sources.park_pages import INDEX_COLUMNS
 
 FACTOR_COLUMNS: tuple[str, ...] = tuple(f"f_{suffix}" for _, suffix in PARK_STATS.values())
+#: Years that the coverage audit expects.
 FIRST_PAGE_YEAR = 2000
 LAST_PAGE_YEAR = 2023
 
@@ -64,25 +65,21 @@ def park_factor_table(records: DataFrame) -> DataFrame:
     )
 
 
-def _team_years(clubs: DataFrame, page_years: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Every known team for every page year within ``[first_year, last_year]``."""
-    grid = known_teams(clubs).select(
-        "team", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
-    )
-    years = page_years.select(F.col("year").cast("int").alias("year")).distinct()
-    return grid.join(years, "year", "left_semi")
+def _team_years(clubs: DataFrame, page_years: DataFrame) -> DataFrame:
+    """Every known team for every year that has a page."""
+    years = page_years.where("year is not null").select(F.col("year").cast("int")).distinct().collect()
+    listed = F.array(*[F.lit(year) for (year,) in sorted(years)]).cast("array<int>")
+    return known_teams(clubs).select("team", F.explode(listed).alias("year"))
 
 
 def missing_teams(
     records: DataFrame,
     clubs: DataFrame,
     page_years: DataFrame,
-    first_year: int = FIRST_PAGE_YEAR,
-    last_year: int = LAST_PAGE_YEAR,
 ) -> DataFrame:
     """Per page year, the known teams with no record mapped to them that year."""
     present = records.select("year", "team").distinct()
-    grid = _team_years(clubs, page_years, first_year, last_year)
+    grid = _team_years(clubs, page_years)
     return grid.join(present, ["year", "team"], "left_anti").select("year", "team")
 
 
@@ -90,12 +87,10 @@ def impute_park_factors(
     table: DataFrame,
     clubs: DataFrame,
     page_years: DataFrame,
-    first_year: int = FIRST_PAGE_YEAR,
-    last_year: int = LAST_PAGE_YEAR,
     default: int = PARK_DEFAULT,
 ) -> DataFrame:
     """Every known team and page year, with the page's factors or ``default`` for all five."""
-    grid = _team_years(clubs, page_years, first_year, last_year)
+    grid = _team_years(clubs, page_years)
     joined = grid.join(table, ["team", "year"], "left")
     present = F.col(FACTOR_COLUMNS[0]).isNotNull()
     return joined.select(

@@ -413,7 +413,7 @@ PARK_FACTOR_TABLE_SQL = _FACTOR_TABLE
 
 _GRID = """
 SELECT t.team, y.year FROM (SELECT DISTINCT team_code AS team FROM club_teams) t
-JOIN (SELECT DISTINCT CAST(year AS INTEGER) AS year FROM park_pages WHERE year BETWEEN 2000 AND 2023) y ON true
+JOIN (SELECT DISTINCT CAST(year AS INTEGER) AS year FROM park_pages) y ON true
 """
 
 MISSING_TEAMS_SQL = f"""

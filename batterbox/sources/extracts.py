@@ -53,6 +53,8 @@ def _csv_reader(spark: SparkSession):
         .option("inferSchema", False)
         .option("nullValue", _READ_NULL)
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
     )
 
 
@@ -72,10 +74,18 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Header CSV folder: nulls as empty fields, dates as yyyy-MM-dd, doubles in
-    shortest round-trip form."""
+    shortest round-trip form.
+
+    Outer spaces, quotes, backslashes and line breaks in values are kept.  A
+    file with line breaks in values is read by one task, so its size is that
+    of one partition of ``df``.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", DATE_FORMAT)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batterbox.functions import event_code, parse_date
-from batterbox.operators.prepare import fill_and_cast_ids, latest_versions, pa_id, prepare_plate_appearances
+from batterbox.operators.prepare import fill_and_cast_ids, latest_versions, pa_id
 from batterbox.schema import PA_COLUMNS, PA_RAW_COLUMNS, PA_SCHEMA, PITCH_KEY
 from batterbox.session import remove_own_path, work_dir
 
@@ -24,10 +24,23 @@ STORE_SCHEMA = T.StructType(PA_SCHEMA.fields + [T.StructField("fetched_at", T.Ti
 STORE_COLUMNS = tuple(f.name for f in STORE_SCHEMA.fields)
 
 
-def read_pa_table(spark: SparkSession, path: str) -> DataFrame:
+_VERSION_COLUMNS = (*PITCH_KEY, "game_year", "fetched_at", "events")
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The winning version of every pitch key that was merged, PA or not.
+
+    A version that ends no PA has null ``events`` and only its key, year and
+    ``fetched_at``.  It stays in the table so that an older version that is
+    merged later cannot bring a removed PA back.
+    """
     return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
 
 
+def read_pa_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_versions(spark, path).filter(F.col("events").isNotNull())
+
+
 def write_pa_table(df: DataFrame, path: str) -> None:
     """Write PA rows (with ``fetched_at``) as a new table partitioned by game_year."""
     df.select(*STORE_COLUMNS).sortWithinPartitions("game_date", "batter") \
@@ -62,7 +75,10 @@ def landed_candidates(pitches: DataFrame) -> DataFrame:
         .withColumn("events", F.when(F.col("game_date").isNotNull(), F.col("events")))
         .withColumn("pa_id", pa_id())
     )
-    return fill_and_cast_ids(typed).select(*STORE_COLUMNS)
+    is_pa = F.col("events").isNotNull()
+    return fill_and_cast_ids(typed).select(
+        *[F.col(c) if c in _VERSION_COLUMNS else F.when(is_pa, F.col(c)).alias(c) for c in STORE_COLUMNS]
+    )
 
 
 def ensure_pa_table(spark: SparkSession, path: str) -> None:
@@ -73,29 +89,30 @@ def ensure_pa_table(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").partitionBy("game_year").parquet(path)
 
 
+def batch_years(candidates: DataFrame) -> list[int]:
+    return [r[0] for r in candidates.select("game_year").distinct().collect() if r[0] is not None]
+
+
 def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Upsert newly landed raw rows into the stored PA table at ``path``, in place.
 
     Per pitch key the version with the latest ``fetched_at`` wins; on a tie the
     stored row stays, so merging the same batch again changes nothing.  A key
-    whose winning version has no mapped outcome is removed.  Only partitions
-    holding a batch key, before or after the merge, are rewritten.
+    whose winning version has no mapped outcome is removed, whatever the order
+    in which its versions arrive.  A pitch key belongs to one game and so to one
+    year: only the partitions of the batch's years are read and rewritten.
     """
     staging = work_dir(spark, "pa_merge_staging")
     candidates = landed_candidates(batch)
     candidates.write.mode("overwrite").parquet(f"{staging}/batch")
     candidates = spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/batch")
-    stored = read_pa_table(spark, path)
-    hit_years = stored.join(candidates.select(*PITCH_KEY), list(PITCH_KEY), "left_semi").select("game_year")
-    years = [r["game_year"] for r in candidates.select("game_year").union(hit_years).distinct().collect()
-             if r["game_year"] is not None]
-    current = stored.filter(F.col("game_year").isin(years))
+    years = batch_years(candidates)
+    current = read_versions(spark, path).filter(F.col("game_year").isin(years))
     both = current.withColumn("_prio", F.lit(1)).unionByName(candidates.withColumn("_prio", F.lit(0)))
     winner = F.max_by(F.struct(*[c for c in STORE_COLUMNS if c not in PITCH_KEY]),
                       F.struct("fetched_at", "_prio"))
     merged = both.groupBy(*PITCH_KEY).agg(winner.alias("_w")).select(*PITCH_KEY, "_w.*")
-    merged.filter(F.col("events").isNotNull()).select(*STORE_COLUMNS) \
-        .write.mode("overwrite").partitionBy("game_year").parquet(f"{staging}/merged")
+    merged.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("game_year").parquet(f"{staging}/merged")
     staged = spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/merged")
     _overwrite_partitions(spark, path, staged, years)
     remove_own_path(spark, staging)
@@ -109,8 +126,7 @@ def rebuild_partitions(spark: SparkSession, path: str, pitches: DataFrame, years
     to one year.  Other partitions are not touched; a rerun gives the same table.
     """
     years = sorted(set(int(y) for y in years))
-    rows = prepare_plate_appearances(pitches.filter(F.col("game_year").isin(years)), keep_fetched_at=True)
-    rows = rows.filter(F.col("game_year").isin(years))
+    rows = landed_candidates(pitches.filter(F.col("game_year").isin(years)))
     staging = work_dir(spark, "pa_rebuild_staging")
     rows.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("game_year").parquet(staging)
     _overwrite_partitions(spark, path, spark.read.schema(STORE_SCHEMA).parquet(staging), years)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 # The first script element after the opening tag of the article-template div.
 FIRST_SCRIPT_IN_ARTICLE = (
-    r"(?is)<div\b[^>]*\bclass\s*=\s*[\"'][^\"']*\barticle-template\b[^\"']*[\"'][^>]*>"
+    r"(?is)<div\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?article-template(?:\s[^\"']*)?[\"'][^>]*>"
     r".*?<script\b[^>]*>(.*?)</script>"
 )
-# The JSON array assigned to ``data`` inside that script.
-DATA_ARRAY = r"(?s)\bvar\s+data\s*=\s*(\[.*?\])\s*;"
+# The JSON array assigned to ``data`` inside that script. Quoted texts are
+# matched as units, so a bracket and semicolon inside a name do not end it.
+DATA_ARRAY = r"(?s)\bvar\s+data\s*=\s*(\[(?:[^\"\]]++|\"(?:[^\"\\]++|\\.)*+\"|\](?!\s*;))*+\])\s*;"
 
 RECORD_SCHEMA = (
     "array<struct<name_display_club:string, venue_name:string, index_1b:string, "
@@ -34,13 +35,20 @@ def latest_page_per_year(pages: DataFrame) -> DataFrame:
 
 
 def park_page_extract(pages: DataFrame) -> DataFrame:
-    """One row per embedded record: year, 0-based position, club, venue, five int indexes."""
+    """One row per embedded record: year, 0-based position, club, venue, five int indexes.
+
+    A page without a readable array fails the job with its year: left out, all
+    its teams would read as neutral parks.
+    """
     one = latest_page_per_year(pages)
     script = F.regexp_extract(F.col("html"), FIRST_SCRIPT_IN_ARTICLE, 1)
     array_text = F.regexp_extract(script, DATA_ARRAY, 1)
     parsed = one.select(
         F.col("year").cast("int").alias("year"),
-        F.from_json(F.when(array_text != "", array_text), RECORD_SCHEMA).alias("records"),
+        F.coalesce(
+            F.from_json(F.when(array_text != "", array_text), RECORD_SCHEMA),
+            F.raise_error(F.concat(F.lit("no park records on the page of "), F.col("year").cast("string"))),
+        ).alias("records"),
     )
     exploded = parsed.select("year", F.posexplode("records").alias("pos", "r"))
     return exploded.select(

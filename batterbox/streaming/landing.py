@@ -38,7 +38,9 @@ from batterbox.sources.pa_store import (
     ensure_pa_table,
     landed_candidates,
     merge_plate_appearances,
+    batch_years,
     read_pa_table,
+    read_versions,
 )
 
 
@@ -105,11 +107,13 @@ def _paths(state_dir: str) -> dict[str, str]:
 def _changes(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Old (stored) and new (winning) version of each pitch key the batch changes.
 
-    ``old_*`` columns are null when the key is not stored; ``new_events`` is
+    ``old_*`` columns are null when the key is not stored, and all but
+    ``old_fetched_at`` when its stored version is no PA; ``new_events`` is
     null when the winning version does not qualify as a PA.
     """
     candidates = landed_candidates(batch)
-    stored = read_pa_table(spark, table).join(candidates.select(*PITCH_KEY), list(PITCH_KEY), "left_semi")
+    stored = read_versions(spark, table).filter(F.col("game_year").isin(batch_years(candidates)))
+    stored = stored.join(candidates.select(*PITCH_KEY), list(PITCH_KEY), "left_semi")
     joined = candidates.select(*PITCH_KEY, *[F.col(c).alias(f"new_{c}") for c in _VERSION_COLS]).join(
         stored.select(*PITCH_KEY, *[F.col(c).alias(f"old_{c}") for c in _VERSION_COLS]), list(PITCH_KEY), "left"
     )

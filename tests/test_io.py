@@ -98,3 +98,11 @@ def test_season_team_scan_rejects_reordered_files(spark, tmp_path):
     df = extracts.scan_season_team(spark, str(base), [2019], ["HER", "OWL"], struct_of("game_pk bigint, on_1b double"))
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_csv_keeps_awkward_texts(spark, tmp_path):
+    texts = [" outer ", 'quo"ted"', "back\\slash\\", "line\nbreak", "", None, 'a,"b\\"', "tab\t"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    extracts.write_csv(rows, str(tmp_path / "odd"))
+    back = extracts.read_csv_by_header(spark, str(tmp_path / "odd"), rows.schema)
+    assert {r.k: r.text for r in back.collect()} == dict(enumerate(texts))

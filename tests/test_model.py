@@ -44,7 +44,7 @@ def test_learns_a_separable_toy_set(spark):
     data = tr.train_val_split(_toy(spark), seed=7)
     train = data.filter(F.col("split") == "train")
     val = data.filter(F.col("split") == "validation")
-    model = tr.train(spark, train, val, epochs=3, seed=1, rows_per_worker=1000, max_workers=2)
+    model = tr.train(spark, train, val, epochs=3, seed=1, workers=2)
     losses = [h["val_loss"] for h in model.history]
     assert losses[-1] < losses[0] < np.log(14)
     assert model.history[-1]["val_acc"] > 0.9
@@ -126,3 +126,19 @@ def test_model_roundtrip_job_scores_identically(spark, mid_dir):
     rows = model_jobs.model_roundtrip(spark, mid_dir).collect()
     assert rows
     assert all(r["pred_before"] == r["pred_after"] and r["max_abs_diff"] == 0.0 for r in rows)
+
+
+def test_model_does_not_depend_on_file_splits(spark):
+    rng = np.random.default_rng(0)
+    rows = [(i, [float(x) for x in rng.normal(size=4)], int(i % 3)) for i in range(600)]
+    data = spark.createDataFrame(rows, "pa_id bigint, features array<float>, label int")
+    losses = []
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size, parts in ((previous, 1), ("2000", 7)):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            model = tr.train(spark, data.repartition(parts), data.limit(50), epochs=2, workers=3)
+            losses.append([row["train_loss"] for row in model.history])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert np.allclose(losses[0], losses[1], rtol=1e-6)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from batterbox.operators import parks
 from batterbox.sources.park_json import read_factors_json, write_factors_json
-from batterbox.sources.park_pages import park_page_extract
+from batterbox.sources.park_pages import INDEX_COLUMNS, park_page_extract
 
 
 def _page(records, before="<script>var data = [{\"name_display_club\": \"Decoy\"}];</script>"):
@@ -61,11 +63,11 @@ def test_table_impute_and_audit(spark):
     table = {(r["team"], r["year"]): r for r in parks.park_factor_table(records).collect()}
     assert table[("OWL", 2019)]["f_1b"] == 110
     years = pages(spark).select("year").distinct()
-    imputed = parks.impute_park_factors(parks.park_factor_table(records), clubs(spark), years, 2019, 2020)
+    imputed = parks.impute_park_factors(parks.park_factor_table(records), clubs(spark), years)
     rows = {(r["team"], r["year"]): r for r in imputed.collect()}
     assert len(rows) == 3 * 2
     assert rows[("COM", 2019)]["imputed"] and rows[("COM", 2019)]["f_hr"] == 100
-    missing = {(r["year"], r["team"]) for r in parks.missing_teams(records, clubs(spark), years, 2019, 2020).collect()}
+    missing = {(r["year"], r["team"]) for r in parks.missing_teams(records, clubs(spark), years).collect()}
     assert missing == {(2019, "COM"), (2020, "COM")}
     audit = {(r["team"], r["stat"]): r for r in parks.park_coverage_audit(records, imputed, 2019, 2020).collect()}
     assert set(t for t, _ in audit) == {"INVESTIGATE"}
@@ -91,3 +93,28 @@ def test_json_roundtrip(spark, tmp_path):
     write_factors_json(table, str(tmp_path / "doc"))
     back = sorted(tuple(r) for r in read_factors_json(spark, str(tmp_path / "doc")).collect())
     assert back == sorted(tuple(r) for r in parks.unpivot_factors(table).collect())
+
+
+def _made_up_page(club: str) -> str:
+    record = ", ".join(f'"{c}": "101"' for c in INDEX_COLUMNS)
+    return (
+        '<div class="article-template-nav"><script>var data = [1];</script></div>'
+        f'<div class="x article-template"><script>var data = [{{"name_display_club": "{club}", "venue_name": "V", {record}}}];</script></div>'
+    )
+
+
+def test_later_page_years_and_odd_names_are_kept(spark):
+    club = 'A [x]; \\"B\\"'
+    pages = spark.createDataFrame([(2024, "2024-01-01", _made_up_page(club))], "year int, fetched_at string, html string")
+    records = park_page_extract(pages)
+    assert [(r.year, r.club, r.index_hr) for r in records.collect()] == [(2024, 'A [x]; "B"', 101)]
+    clubs = spark.createDataFrame([('A [x]; "B"', "AAA"), ("C", "CCC")], "club_name string, team_code string")
+    table = parks.park_factor_table(parks.map_club_to_team(records, clubs))
+    complete = {(r.team, r.year): r.f_hr for r in parks.impute_park_factors(table, clubs, pages.select("year")).collect()}
+    assert complete == {("AAA", 2024): 101, ("CCC", 2024): 100}
+
+
+def test_page_without_records_names_its_year(spark):
+    pages = spark.createDataFrame([(2011, "2012-01-01", "<html></html>")], "year int, fetched_at string, html string")
+    with pytest.raises(Exception, match="page of 2011"):
+        park_page_extract(pages).collect()

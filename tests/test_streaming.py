@@ -64,3 +64,14 @@ def test_stream_restart_continues_with_new_files(spark, tmp_path):
     assert got == [(1, "e"), (2, "w"), (5, "d")]
     pairs = {(r[0], r[1]): r[2] for r in streamed_rollup(spark, state, "matchup_counts").collect()}
     assert pairs == {(1, 10): 3}
+
+
+def test_order_of_versions_does_not_matter(spark):
+    # Game 2 is left out: its two versions landed at the same time.
+    first, second = (batch.filter("game_pk <> 2") for batch in _batches(spark))
+    forward, backward = work_dir(spark, "forward"), work_dir(spark, "backward")
+    for state_dir, batches in ((forward, (first, second)), (backward, (second, first))):
+        for batch_id, batch in enumerate(batches):
+            apply_batch(spark, state_dir, batch, batch_id, ROLLUPS)
+    assert _state(spark, backward) == _state(spark, forward)
+    assert 3 not in [game for game, _ in _state(spark, backward)["pa"]]
