@@ -18,11 +18,11 @@ from batterbox.session import ship_package
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Independent minima per window. A window has at most about twice the shingles
-#: of an item in its size class, so each minimum finds a contained item about every other time.
+#: Independent minima per window. A window has two to four times the shingles of
+#: an item in its size class, so each minimum finds a contained item about every third time.
 HASHES = 24
-#: Shingles in the smallest size class; each further class doubles it.
-SMALLEST_CLASS = 8
+#: Blocks whose minima are taken at once, which bounds the memory that a long text takes.
+BLOCKS_AT_ONCE = 4_096
 #: Bits of the filter that spares most windows the shuffle. Its size does not depend on the data.
 FILTER_BITS = 23
 
@@ -53,8 +53,15 @@ def _keys(minima: np.ndarray, size_class: int) -> np.ndarray:
 
 
 def size_class(shingles: int) -> int:
-    """Class 0 holds items of up to ``SMALLEST_CLASS`` shingles, each next one twice as many."""
-    return max(0, int(np.ceil(np.log2(max(shingles, 1) / SMALLEST_CLASS))))
+    """Class 0 holds items of one shingle, each next one items of up to twice as many."""
+    return max(shingles - 1, 0).bit_length()
+
+
+def _block_minima(shingles: np.ndarray, hashes: int, width: int) -> np.ndarray:
+    """Smallest value of every ordering in each block of ``width`` shingles."""
+    parts = [shingles[start : start + width * BLOCKS_AT_ONCE] for start in range(0, len(shingles), width * BLOCKS_AT_ONCE)]
+    minima = [np.minimum.reduceat(_permuted(part, hashes), np.arange(0, len(part), width), axis=1) for part in parts]
+    return np.concatenate(minima, axis=1)
 
 
 def _item_sketches(items: DataFrame, hashes: int) -> DataFrame:
@@ -80,7 +87,7 @@ def _candidate_windows(docs: DataFrame, classes: list[int], known: np.ndarray, h
     any passage of that length lies within two neighbouring blocks.  Minima are
     taken once for the smallest blocks and merged for the larger ones.
     """
-    shift = np.uint64(64 - FILTER_BITS)
+    shift, smallest = np.uint64(64 - FILTER_BITS), min(classes)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -89,11 +96,9 @@ def _candidate_windows(docs: DataFrame, classes: list[int], known: np.ndarray, h
                 shingles = shingle_hashes(text.as_py())
                 if not len(shingles):
                     continue
-                blocks = np.minimum.reduceat(
-                    _permuted(shingles, hashes), np.arange(0, len(shingles), SMALLEST_CLASS), axis=1
-                )
-                for size in range(max(classes) + 1):
-                    if size:
+                blocks = _block_minima(shingles, hashes, 1 << smallest)
+                for size in range(smallest, max(classes) + 1):
+                    if size > smallest:
                         blocks = np.minimum.reduceat(blocks, np.arange(0, blocks.shape[1], 2), axis=1)
                     if size not in classes:
                         continue
@@ -101,7 +106,7 @@ def _candidate_windows(docs: DataFrame, classes: list[int], known: np.ndarray, h
                     keys = _keys(pairs, size)
                     places = keys >> shift
                     hits = (known[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1
-                    width = SMALLEST_CLASS << size
+                    width = 1 << size
                     for window in np.flatnonzero(hits.any(axis=0)):
                         ids.append(doc_id.as_py())
                         keys_of.append(keys[hits[:, window] == 1, window].view(np.int64))
@@ -123,12 +128,13 @@ def find_contained(
     Containment is the share of an item's distinct five-word shingles (letters
     and digits, lower case) that one window of the document holds.  Items are
     partitioned by size, and each class is searched in windows of its own size,
-    so an item fills about half of its window however long the document is.
+    so an item fills a quarter to half of its window however long the document is.
     MinHash proposes windows; the shared shingles are then counted exactly.
 
     A filter of fixed size, built from all items, keeps windows without any
     matching minimum out of the join.  Null, empty and wordless texts on either
-    side match nothing; an item repeated under several ids matches under each;
+    side match nothing; an item of fewer than five words matches only a document
+    that has exactly those words; an item repeated under several ids matches under each;
     other columns are ignored; empty tables give an empty result.
     """
     spark = docs.sparkSession

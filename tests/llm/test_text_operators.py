@@ -119,6 +119,7 @@ def test_hilbert_neighbours_are_adjacent(dimensions):
 def test_contained_items_equal_brute_force(spark):
     texts = invented_texts()
     items = [texts[0][:200], "never seen anywhere in any of these made up texts", None, "", " ".join(texts[-1].split()[900:940])]
+    items += [" ".join(texts[-1].split()[i : i + 5 + i % 4]) for i in range(1000, 19_000, 450)] + ["two words"]
     texts.append(texts[3] + " " + items[4].upper() + ". " + texts[4])
     table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     found = {(r.doc_id, r.item_id): r.containment for r in containment.find_contained(documents(spark, texts), table).collect()}
