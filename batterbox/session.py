@@ -71,25 +71,22 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by :func:`write_text_file`."""
+def visible_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files at ``path``: itself, or a folder's direct files; none if it does not exist."""
     fs, jpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return sorted(f.getPath().toString() for f in found if f.isFile() and f.getPath().getName()[0] not in "._")
 
 
-def unique_suffix() -> str:
-    return uuid.uuid4().hex[:12]
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, without reading the rest."""
+    fs, jpath = _fs(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(jpath), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
 
 
 def materialize(spark: SparkSession, df, name: str):

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batterbox.functions.columns import DATE_FORMAT
-from batterbox.session import path_exists
+from batterbox.operators.prepare import prepare_plate_appearances
+from batterbox.schema import PA_RAW_COLUMNS, RAW_PITCH_SCHEMA
+from batterbox.session import first_line, visible_files
 
 # Folder of one (season, team) extract under a base folder.
 SEASON_TEAM_LAYOUT = "{base}/season={season}/team={team}"
+# The same with one file per team.
+SEASON_TEAM_FILES = "{base}/{season}/{team}.csv"
 
 _SIMPLE = {
     T.StringType: "string", T.DoubleType: "double", T.LongType: "bigint",
@@ -96,7 +100,7 @@ def _layout_regex(layout: str) -> str:
     """A regex over a file path under ``layout`` capturing season and team."""
     pieces = {"{base}": ".*", "{season}": r"(\d+)", "{team}": r"([^/]+)"}
     parts = re.split(r"(\{base\}|\{season\}|\{team\})", layout)
-    return "".join(pieces.get(p, re.escape(p)) for p in parts) + "/[^/]*$"
+    return "".join(pieces.get(p, re.escape(p)) for p in parts) + "(?:/[^/]*)?$"
 
 
 def scan_season_team(
@@ -109,31 +113,52 @@ def scan_season_team(
 ) -> DataFrame:
     """Read the header CSV extracts of a seasons x teams grid, skipping missing ones.
 
-    Only the listed folders are opened, in one scan.  Columns are bound by
-    header name: the header of the first extract fixes the column order, and
-    Spark checks every other file's header against it, so a file with columns
-    in another order fails instead of being read by position.  Values are typed
-    with ``schema``; ``season`` and ``team`` come from each file's path.
+    ``layout`` names a folder or a single file per season and team; only these
+    are opened.  Columns are bound by header name: files with equal headers are
+    read in one scan, so files may differ in column order, and a column that a
+    file lacks is null there.  Values are typed with ``schema``; ``season`` and
+    ``team`` come from each file's path.  Where ``schema`` has ``fetched_at``
+    and a file does not, it is the time the file was written.
     """
     pattern = _layout_regex(layout)
-    folders = [
-        layout.format(base=base.rstrip("/"), season=season, team=team)
-        for season in seasons for team in teams
-    ]
-    folders = [f for f in folders if path_exists(spark, f)]
+    by_header: dict[str, list[str]] = {}
+    for season in seasons:
+        for team in teams:
+            for file in visible_files(spark, layout.format(base=base.rstrip("/"), season=season, team=team)):
+                by_header.setdefault(first_line(spark, file), []).append(file)
+    by_header.pop("", None)
     wanted = [f for f in schema.fields if f.name not in ("season", "team")]
-    if not folders:
+    if not by_header:
         empty = T.StructType(wanted + [T.StructField("season", T.IntegerType()), T.StructField("team", T.StringType())])
         return spark.createDataFrame([], empty)
-    header = _csv_reader(spark).csv(folders[0]).columns
-    file_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    raw = _csv_reader(spark).option("enforceSchema", False).schema(file_schema).csv(folders)
-    present = [f for f in wanted if f.name in header]
-    return raw.select(
-        *[typed_column(f.name, f) for f in present],
-        F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).cast("int").alias("season"),
-        F.regexp_extract(F.col("_metadata.file_path"), pattern, 2).alias("team"),
-    )
+
+    def scan(files: list[str]) -> DataFrame:
+        header = _csv_reader(spark).csv(files[0]).columns
+        file_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
+        columns = [typed_column(f.name, f) for f in wanted if f.name in header]
+        if "fetched_at" in schema.names and "fetched_at" not in header:
+            columns.append(F.col("_metadata.file_modification_time").alias("fetched_at"))
+        path = F.col("_metadata.file_path")
+        return _csv_reader(spark).option("enforceSchema", False).schema(file_schema).csv(files).select(
+            *columns,
+            F.regexp_extract(path, pattern, 1).cast("int").alias("season"),
+            F.regexp_extract(path, pattern, 2).alias("team"),
+        )
+
+    rows = union_extracts(map(scan, by_header.values()))
+    return rows.select(*[f.name for f in wanted if f.name in rows.columns], "season", "team")
+
+
+def plate_appearances_from_extracts(
+    spark: SparkSession, base: str, seasons: Iterable[int], teams: Iterable[str], layout: str = SEASON_TEAM_FILES
+) -> DataFrame:
+    """The PA table of raw season/team CSV extracts, in one call.
+
+    A pitch found in several files counts once, with the values of the file
+    fetched last.
+    """
+    columns = [f for f in RAW_PITCH_SCHEMA.fields if f.name in (*PA_RAW_COLUMNS, "fetched_at")]
+    return prepare_plate_appearances(scan_season_team(spark, base, seasons, teams, T.StructType(columns), layout))
 
 
 def union_extracts(frames: Iterable[DataFrame]) -> DataFrame:

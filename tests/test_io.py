@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from batterbox.operators.prepare import prepare_plate_appearances
 from batterbox.schema import PA_SCHEMA, struct_of
 from batterbox.sources import extracts, pa_store
 
@@ -89,15 +91,30 @@ def test_landing_layout(spark, tmp_path):
     assert back.filter(F.col("team") == "OWL").count() == 1
 
 
-def test_season_team_scan_rejects_reordered_files(spark, tmp_path):
+def test_season_team_scan_binds_reordered_files_by_name(spark, tmp_path):
     base = tmp_path / "grid"
     (base / "season=2019" / "team=HER").mkdir(parents=True)
     (base / "season=2019" / "team=OWL").mkdir(parents=True)
     (base / "season=2019" / "team=HER" / "a.csv").write_text("game_pk,on_1b\n1,2.0\n")
     (base / "season=2019" / "team=OWL" / "b.csv").write_text("on_1b,game_pk\n3.0,4\n")
     df = extracts.scan_season_team(spark, str(base), [2019], ["HER", "OWL"], struct_of("game_pk bigint, on_1b double"))
-    with pytest.raises(Exception):
-        df.collect()
+    assert sorted(map(tuple, df.collect())) == [(1, 2.0, 2019, "HER"), (4, 3.0, 2019, "OWL")]
+
+
+def test_raw_extract_files_become_plate_appearances(spark, tmp_path):
+    rows = raw_frame(spark, [
+        {"game_pk": 1, "events": "single"}, {"game_pk": 2, "events": None}, {"game_pk": 3, "events": "walk"},
+    ])
+    expected = prepare_plate_appearances(rows).collect()
+    table = rows.drop("season", "team", "fetched_at").toPandas()
+    (tmp_path / "2021").mkdir()
+    # The later file has its columns in another order and corrects an outcome of the first.
+    later = table.assign(events=["single", None, "walk"])[table.columns[::-1]]
+    table[:2].assign(events=["double", None]).to_csv(tmp_path / "2021" / "HER.csv", index=False)
+    later.to_csv(tmp_path / "2021" / "OWL.csv", index=False)
+    os.utime(tmp_path / "2021" / "HER.csv", (1e9, 1e9))
+    found = extracts.plate_appearances_from_extracts(spark, str(tmp_path), [2020, 2021], ["HER", "OWL"])
+    assert len(expected) == 2 and sorted(found.collect()) == sorted(expected)
 
 
 def test_csv_keeps_awkward_texts(spark, tmp_path):
