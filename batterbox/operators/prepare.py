@@ -5,14 +5,15 @@ re-landed versions with a later ``fetched_at`` whose values were corrected.  A
 PA is the last pitch of a batter's turn, the one with a recorded outcome.
 
 The PA table is built in one narrow scan and one aggregation: the latest version
-of each pitch key is picked with ``max_by`` in a hash aggregate whose partial
-phase runs before the shuffle, so repeated rows collapse map-side and no key can
-hold more than one row per task after it.
+of each pitch key is picked with ``max_by``, whose partial phase runs before the
+shuffle, so repeated rows collapse map-side and no key can hold more than one row
+per task after it.  Most pitches end no PA; only their key and ``fetched_at`` are
+shuffled, which is what it takes to replace an older version that did.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batterbox.codes import DROPPED_EVENTS, EVENT_CODES
@@ -54,16 +55,22 @@ def pa_id(game_pk: str = "game_pk", at_bat: str = "at_bat_number", pitch: str =
     return (F.col(game_pk) * 1000 + F.col(at_bat)) * 100 + F.col(pitch)
 
 
-def latest_versions(pitches: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+def latest_versions(
+    pitches: DataFrame, columns: list[str] | tuple[str, ...], values_where: Column | None = None
+) -> DataFrame:
     """One row per pitch key: the values of the version with the greatest fetched_at.
 
     Rows tied on fetched_at are copies of each other, so any of them is the
     answer.  ``columns`` are the value columns to keep (key and fetched_at are
-    always kept).
+    always kept).  A version for which ``values_where`` does not hold has null
+    values, which keeps them out of the shuffle.
     """
     value_cols = [c for c in columns if c not in PITCH_KEY and c != "fetched_at"]
-    latest = F.max_by(F.struct(F.col("fetched_at"), *[F.col(c) for c in value_cols]), F.col("fetched_at"))
-    return pitches.groupBy(*PITCH_KEY).agg(latest.alias("_v")).select(*PITCH_KEY, "_v.*")
+    values = F.struct(*value_cols)
+    if values_where is not None:
+        values = F.when(values_where, values)
+    latest = F.max_by(F.struct("fetched_at", values.alias("values")), F.col("fetched_at"))
+    return pitches.groupBy(*PITCH_KEY).agg(latest.alias("_v")).select(*PITCH_KEY, "_v.fetched_at", "_v.values.*")
 
 
 def latest_pitch_versions(pitches: DataFrame) -> DataFrame:
@@ -97,7 +104,8 @@ def prepare_plate_appearances(pitches: DataFrame, keep_fetched_at: bool = False)
     ``pitches`` are landed raw rows.  Returns the 24 typed columns of
     :data:`batterbox.schema.PA_SCHEMA` (plus ``fetched_at`` when asked).
     """
-    latest = latest_versions(pitches, list(PA_RAW_COLUMNS))
+    ends_pa = event_code("events").isNotNull() & parse_date("game_date").isNotNull()
+    latest = latest_versions(pitches, PA_RAW_COLUMNS, ends_pa)
     return to_plate_appearances(latest, ("fetched_at",) if keep_fetched_at else ())
 
 

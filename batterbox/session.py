@@ -71,6 +71,24 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; it must not exist yet."""
+    folder, name = path.rsplit("/", 1)
+    hidden = f"{folder}/_{name}-{uuid.uuid4().hex[:12]}"
+    write_text_file(spark, hidden, text)
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) or not fs.rename(_fs(spark, hidden)[1], jpath):
+        remove_own_path(spark, hidden)
+        raise FileExistsError(f"{path} was written by another job")
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``, hidden ones left out."""
+    fs, jpath = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()]
+    return sorted(name for name in names if name[0] not in "._")
+
+
 def visible_files(spark: SparkSession, path: str) -> list[str]:
     """The data files at ``path``: itself, or a folder's direct files; none if it does not exist."""
     fs, jpath = _fs(spark, path)

@@ -1,14 +1,20 @@
-"""The stored PA table: Parquet partitioned by ``game_year``, one row per pitch key.
+"""The stored PA table: Parquet, one row per pitch key, replaced year by year.
+
+Rows carry the winning ``fetched_at`` so later landings can be merged.  Every
+write makes a new folder, ``version=<id>/game_year=<year>``, and then a numbered
+file in ``_current`` that lists the folder each year is read from.  That file
+appears in one step, so a write that stops halfway leaves the table as it was
+and is simply run again.  Folders that the newest list does not name are no
+longer read; delete them when no reader of an older list is left.
 
-Rows carry the winning ``fetched_at`` so later landings can be merged.  Merges
-and rebuilds rewrite only the partitions they touch: new contents are staged
-under the checkpoint folder, then swapped in with dynamic partition overwrite.
 Files are sorted by (game_date, batter), so Parquet row-group statistics let
-a date filter skip most of a partition.
+a date filter skip most of a year.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +24,15 @@ from pyspark.sql import types as T
 from batterbox.functions import event_code, parse_date
 from batterbox.operators.prepare import fill_and_cast_ids, latest_versions, pa_id
 from batterbox.schema import PA_COLUMNS, PA_RAW_COLUMNS, PA_SCHEMA, PITCH_KEY
-from batterbox.session import remove_own_path, work_dir
+from batterbox.session import (
+    first_line,
+    path_exists,
+    publish_text_file,
+    remove_own_path,
+    subfolders,
+    visible_files,
+    work_dir,
+)
 
 STORE_SCHEMA = T.StructType(PA_SCHEMA.fields + [T.StructField("fetched_at", T.TimestampType(), True)])
 STORE_COLUMNS = tuple(f.name for f in STORE_SCHEMA.fields)
@@ -27,14 +41,41 @@ STORE_COLUMNS = tuple(f.name for f in STORE_SCHEMA.fields)
 _VERSION_COLUMNS = (*PITCH_KEY, "game_year", "fetched_at", "events")
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """The winning version of every pitch key that was merged, PA or not.
+def _year_folder(year: int | None) -> str:
+    return f"game_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest list, and the version folder that each year folder is read from."""
+    lists = visible_files(spark, f"{path}/_current")
+    return (int(lists[-1].rsplit("/", 1)[-1]), json.loads(first_line(spark, lists[-1]))) if lists else (0, {})
+
+
+def _replace_years(spark: SparkSession, path: str, rows: DataFrame, years: Iterable[int | None] | None = None) -> None:
+    """Make ``rows`` the contents of ``years`` (of the whole table without them), in one step."""
+    number, current = _current(spark, path)
+    version = f"version={uuid.uuid4().hex[:12]}"
+    ordered = rows.select(*STORE_COLUMNS).sortWithinPartitions("game_year", "game_date", "batter")
+    ordered.write.partitionBy("game_year").parquet(f"{path}/{version}")
+    replaced = current if years is None else set(map(_year_folder, years))
+    following = {year: folder for year, folder in current.items() if year not in replaced}
+    following.update(dict.fromkeys(subfolders(spark, f"{path}/{version}"), version))
+    publish_text_file(spark, f"{path}/_current/{number + 1:010d}", json.dumps(following))
+
+
+def read_versions(spark: SparkSession, path: str, years: Iterable[int | None] | None = None) -> DataFrame:
+    """The winning version of every pitch key that was merged, PA or not; of ``years`` if given.
 
     A version that ends no PA has null ``events`` and only its key, year and
     ``fetched_at``.  It stays in the table so that an older version that is
     merged later cannot bring a removed PA back.
     """
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
+    _, current = _current(spark, path)
+    wanted = current if years is None else set(map(_year_folder, years))
+    folders = [f"{path}/{version}/{year}" for year, version in sorted(current.items()) if year in wanted]
+    if not folders:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(*folders).select(*STORE_COLUMNS)
 
 
 def read_pa_table(spark: SparkSession, path: str) -> DataFrame:
@@ -42,27 +83,8 @@ def read_pa_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_pa_table(df: DataFrame, path: str) -> None:
-    """Write PA rows (with ``fetched_at``) as a new table partitioned by game_year."""
-    df.select(*STORE_COLUMNS).sortWithinPartitions("game_date", "batter") \
-        .write.mode("overwrite").partitionBy("game_year").parquet(path)
-
-
-def _overwrite_partitions(spark: SparkSession, path: str, rows: DataFrame, years: Iterable[int]) -> None:
-    """Replace exactly the ``years`` partitions of the table with ``rows``."""
-    years = sorted(set(years))
-    (
-        rows.select(*STORE_COLUMNS)
-        .sortWithinPartitions("game_date", "batter")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("game_year")
-        .parquet(path)
-    )
-    written = {r["game_year"] for r in rows.select("game_year").distinct().collect()}
-    empty_schema = T.StructType([f for f in STORE_SCHEMA.fields if f.name != "game_year"])
-    for year in years:
-        if year not in written:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/game_year={year}")
+    """Make PA rows (with ``fetched_at``) the whole contents of the table at ``path``."""
+    _replace_years(df.sparkSession, path, df)
 
 
 def landed_candidates(pitches: DataFrame) -> DataFrame:
@@ -83,14 +105,12 @@ def landed_candidates(pitches: DataFrame) -> DataFrame:
 
 def ensure_pa_table(spark: SparkSession, path: str) -> None:
     """Create an empty stored PA table at ``path`` if there is none."""
-    from batterbox.session import path_exists
+    if not path_exists(spark, f"{path}/_current"):
+        publish_text_file(spark, f"{path}/_current/{0:010d}", "{}")
 
-    if not path_exists(spark, path):
-        spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").partitionBy("game_year").parquet(path)
 
-
-def batch_years(candidates: DataFrame) -> list[int]:
-    return [r[0] for r in candidates.select("game_year").distinct().collect() if r[0] is not None]
+def batch_years(candidates: DataFrame) -> list[int | None]:
+    return [r[0] for r in candidates.select("game_year").distinct().collect()]
 
 
 def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) -> None:
@@ -102,19 +122,16 @@ def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) ->
     in which its versions arrive.  A pitch key belongs to one game and so to one
     year: only the partitions of the batch's years are read and rewritten.
     """
-    staging = work_dir(spark, "pa_merge_staging")
-    candidates = landed_candidates(batch)
-    candidates.write.mode("overwrite").parquet(f"{staging}/batch")
-    candidates = spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/batch")
+    staging = work_dir(spark, "landed_candidates")
+    landed_candidates(batch).write.parquet(staging)
+    candidates = spark.read.schema(STORE_SCHEMA).parquet(staging)
     years = batch_years(candidates)
-    current = read_versions(spark, path).filter(F.col("game_year").isin(years))
+    current = read_versions(spark, path, years)
     both = current.withColumn("_prio", F.lit(1)).unionByName(candidates.withColumn("_prio", F.lit(0)))
     winner = F.max_by(F.struct(*[c for c in STORE_COLUMNS if c not in PITCH_KEY]),
                       F.struct("fetched_at", "_prio"))
     merged = both.groupBy(*PITCH_KEY).agg(winner.alias("_w")).select(*PITCH_KEY, "_w.*")
-    merged.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("game_year").parquet(f"{staging}/merged")
-    staged = spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/merged")
-    _overwrite_partitions(spark, path, staged, years)
+    _replace_years(spark, path, merged, years)
     remove_own_path(spark, staging)
 
 
@@ -126,11 +143,7 @@ def rebuild_partitions(spark: SparkSession, path: str, pitches: DataFrame, years
     to one year.  Other partitions are not touched; a rerun gives the same table.
     """
     years = sorted(set(int(y) for y in years))
-    rows = landed_candidates(pitches.filter(F.col("game_year").isin(years)))
-    staging = work_dir(spark, "pa_rebuild_staging")
-    rows.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("game_year").parquet(staging)
-    _overwrite_partitions(spark, path, spark.read.schema(STORE_SCHEMA).parquet(staging), years)
-    remove_own_path(spark, staging)
+    _replace_years(spark, path, landed_candidates(pitches.filter(F.col("game_year").isin(years))), years)
 
 
 def pa_table_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -112,7 +112,7 @@ def _changes(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     null when the winning version does not qualify as a PA.
     """
     candidates = landed_candidates(batch)
-    stored = read_versions(spark, table).filter(F.col("game_year").isin(batch_years(candidates)))
+    stored = read_versions(spark, table, batch_years(candidates))
     stored = stored.join(candidates.select(*PITCH_KEY), list(PITCH_KEY), "left_semi")
     joined = candidates.select(*PITCH_KEY, *[F.col(c).alias(f"new_{c}") for c in _VERSION_COLS]).join(
         stored.select(*PITCH_KEY, *[F.col(c).alias(f"old_{c}") for c in _VERSION_COLS]), list(PITCH_KEY), "left"

@@ -78,6 +78,36 @@ def test_merge_semantics(spark, tmp_path):
     assert years == {2021}
 
 
+def test_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    first = raw_frame(spark, [
+        {"game_pk": 1, "events": "single", "fetched_at": T0},
+        {"game_pk": 2, "events": "walk", "fetched_at": T0, "game_year": None},
+    ])
+    second = raw_frame(spark, [
+        {"game_pk": 1, "events": "double", "fetched_at": T1},
+        {"game_pk": 3, "events": "walk", "fetched_at": T1, "game_year": None},
+    ])
+
+    def events():
+        return {r["game_pk"]: r["events"] for r in pa_store.read_pa_table(spark, path).collect()}
+
+    pa_store.ensure_pa_table(spark, path)
+    assert events() == {}
+    pa_store.merge_plate_appearances(spark, path, first)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pa_store, "publish_text_file", stop)
+        with pytest.raises(OSError, match="stopped"):
+            pa_store.merge_plate_appearances(spark, path, second)
+    assert events() == {1: "s", 2: "w"}
+    pa_store.merge_plate_appearances(spark, path, second)
+    assert events() == {1: "d", 2: "w", 3: "w"}
+
+
 def test_landing_layout(spark, tmp_path):
     rows = raw_frame(spark, [
         {"season": 2021, "team": "HER", "game_pk": i, "game_date": f"2021-05-{(i % 9) + 1:02d}"} for i in range(20)
