@@ -7,6 +7,7 @@ survive the loss of any one machine.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -89,6 +90,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if name[0] not in "._")
 
 
+def digest_of_files(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of names, total sizes and change times of tables, without reading them."""
+    facts = []
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        whole = fs.getContentSummary(jpath)
+        times = sorted((f.getPath().getName(), f.getModificationTime()) for f in fs.listStatus(jpath))
+        facts.append((path, whole.getLength(), whole.getFileCount(), times))
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:24]
+
+
 def visible_files(spark: SparkSession, path: str) -> list[str]:
     """The data files at ``path``: itself, or a folder's direct files; none if it does not exist."""
     fs, jpath = _fs(spark, path)

@@ -142,3 +142,52 @@ def test_model_does_not_depend_on_file_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert np.allclose(losses[0], losses[1], rtol=1e-6)
+
+
+def test_scoring_jobs_share_the_trained_model(spark, mid_dir):
+    from batterbox.plans import model_jobs
+
+    trained = model_jobs.outcome_model(spark, mid_dir)
+    assert model_jobs.outcome_model(spark, mid_dir).path == trained.path
+    scored = model_jobs.predict_outcomes(spark, mid_dir)
+    total = F.aggregate("log_probs", F.lit(0.0), lambda done, x: done + F.exp(x))
+    best = F.array_position("log_probs", F.array_max("log_probs")) - 1
+    facts = scored.agg(
+        F.count(F.lit(1)), F.count_distinct("pa_id"), F.max(F.abs(total - 1)), F.count_if(F.col("pred") != best)
+    ).first()
+    assert facts[0] == facts[1] == trained.vectors.count() and facts[2] < 1e-9 and facts[3] == 0
+
+    held_out = trained.vectors.filter("split = 'validation'")
+    result = model_jobs.evaluate_classifier(spark, mid_dir).first()
+    last = trained.model.history[-1]
+    assert result["n_rows"] == held_out.count()
+    assert np.allclose([result["loss"], result["accuracy"]], [last["val_loss"], last["val_acc"]])
+
+
+def test_requests_get_features_and_probabilities(spark, mid_dir):
+    from batterbox.plans import model_jobs
+    from batterbox.plans.features import feature_columns
+    from batterbox.sources.tables import read_requests
+
+    wanted = read_requests(spark, mid_dir).count()
+    scored = model_jobs.predict_matchup_requests(spark, mid_dir).toPandas()
+    assert len(scored) == scored["request_id"].nunique() == wanted
+    chances = np.stack(scored["probabilities"].to_numpy())
+    assert chances.shape[1] == 14 and np.allclose(chances.sum(axis=1), 1)
+    assert (chances.argmax(axis=1) == scored["pred"]).all()
+
+    features = model_jobs.feature_stages_fit_transform(spark, mid_dir)
+    assert set(features.columns) == {"request_id", *feature_columns()}
+    assert features.count() == wanted
+
+
+def test_leakage_free_matrix_job(spark, mid_dir):
+    from batterbox.operators.matchup import H2H_FEATURES
+    from batterbox.plans import jobs
+
+    free = jobs.leakage_free_feature_matrix(spark, mid_dir)
+    full = jobs.feature_matrix_table(spark, mid_dir)
+    other = [c for c in full.columns if c not in H2H_FEATURES]
+    assert free.count() == full.count() == free.select("pa_id").distinct().count()
+    assert free.select(*other).exceptAll(full.select(*other)).isEmpty()
+    assert not free.select("pa_id", *H2H_FEATURES).exceptAll(full.select("pa_id", *H2H_FEATURES)).isEmpty()

@@ -126,7 +126,7 @@ def test_saved_stages_reload_and_score_identically(spark, tmp_path):
     model = fit_feature_stages(pa, feature_pipeline(calendar, table, "2023-04-01", "2023-04-08"))
     save_fitted_stages(model, str(tmp_path / "stages"))
     fresh = spark.newSession()
-    reloaded = load_fitted_stages(fresh, str(tmp_path / "stages"), model)
+    reloaded = load_fitted_stages(fresh, str(tmp_path / "stages"))
     assert reloaded.stages[1].getOrDefault("role") == "batter"
     assert reloaded.stages[2].getOrDefault("role") == "pitcher"
     before = sorted(model.transform(pa).collect())
