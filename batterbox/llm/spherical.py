@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -15,29 +14,35 @@ from batterbox.llm.tables import read_table, store
 from batterbox.session import ship_package
 
 MIN_COSINE = 0.95
-#: Filters kept of each vector: those it exceeds by the most.
+#: Filters of each vector, the nearest ones, in a table of up to ``FEW_VECTORS``.
 FILTERS_PER_VECTOR = 16
-#: Filters listed of each vector on average, to choose from.
-LISTED_PER_VECTOR = 100
+FEW_VECTORS = 80_000
+#: Power of the table's size by which the filters of each vector grow from there.
+#: Filters lie closer in a larger table, so near vectors share a smaller part of theirs.
+FILTERS_GROWTH = 0.16
 #: Vectors kept in one filter on average, whatever their total number.
 VECTORS_PER_FILTER = 200
+#: Vectors whose filters are looked up at once, which bounds memory when there are many filters.
+LOOKUP_ROWS = 500
 #: Vectors of one filter compared in one task; larger filters are split into pairs of blocks.
 BLOCK_ROWS = 2_000
 SEED = 7
 
 
 class CapFilters:
-    """Directions built as a random product code, listed per vector without trying them all.
+    """Directions built as a random product code, whose nearest ones are found without trying them all.
 
     The space is turned at random and split into equal parts, each with its own
     small code of random directions; a filter is one choice per part.  Its
-    product with a vector is the sum of the parts' products, so choices that
-    cannot reach the threshold any more are dropped part by part.
+    product with a vector is the sum of the parts' products, so the nearest
+    filters are made of the nearest choices of each part.  Every vector gets the
+    same number of filters, however it lies to the code.
     """
 
     def __init__(self, dimension: int, vectors: int):
-        filters = FILTERS_PER_VECTOR * max(vectors / VECTORS_PER_FILTER, 20)
-        parts = min(dimension, 2 if filters < 1e6 else 3 if filters < 1e9 else 4)
+        self.kept = int(np.ceil(FILTERS_PER_VECTOR * max(vectors / FEW_VECTORS, 1) ** FILTERS_GROWTH))
+        filters = self.kept * max(vectors / VECTORS_PER_FILTER, 20)
+        parts = min(dimension, 2 if filters < 1e9 else 3)
         random = np.random.default_rng([SEED, dimension])
         self.turn = np.linalg.qr(random.normal(size=(dimension, dimension)))[0]
         self.slices = np.array_split(np.arange(dimension), parts)
@@ -47,22 +52,30 @@ class CapFilters:
             code = random.normal(size=(self.size, len(part)))
             length = np.sqrt(len(part) / dimension)
             self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) * length)
-        self.threshold = NormalDist().inv_cdf(1 - min(LISTED_PER_VECTOR / filters, 0.5)) / np.sqrt(dimension)
+
+    def _nearest(self, products: np.ndarray) -> np.ndarray:
+        """Columns of the ``kept`` largest products of each row, or all if there are fewer."""
+        if products.shape[1] <= self.kept:
+            return np.broadcast_to(np.arange(products.shape[1]), products.shape)
+        return np.argpartition(products, -self.kept, axis=1)[:, -self.kept :]
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and filter ids: for each unit vector, the strongest of the filters it exceeds."""
-        turned = units @ self.turn
-        products = [turned[:, part] @ code.T for part, code in zip(self.slices, self.codes, strict=True)]
-        rest = np.cumsum([np.zeros(len(units)), *[p.max(axis=1) for p in products[:0:-1]]], axis=0)[::-1]
-        rows, ids, sums = np.arange(len(units)), np.zeros(len(units), np.int64), np.zeros(len(units))
-        for product, best in zip(products, rest, strict=True):
-            reach = sums[:, None] + product[rows]
-            at, choice = np.nonzero(reach >= (self.threshold - best[rows])[:, None])
-            rows, ids, sums = rows[at], ids[at] * self.size + choice, reach[at, choice]
-        order = np.lexsort((-sums, rows))
-        rows, ids = rows[order], ids[order]
-        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        return rows[rank < FILTERS_PER_VECTOR], ids[rank < FILTERS_PER_VECTOR]
+        """Row numbers and filter ids: for each unit vector, the filters nearest to it."""
+        found = []
+        for start in range(0, len(units), LOOKUP_ROWS):
+            turned = units[start : start + LOOKUP_ROWS] @ self.turn
+            ids, sums = np.zeros((len(turned), 1), np.int64), np.zeros((len(turned), 1))
+            for part, code in zip(self.slices, self.codes, strict=True):
+                product = turned[:, part] @ code.T
+                choice = self._nearest(product)
+                reach = sums[:, :, None] + np.take_along_axis(product, choice, 1)[:, None, :]
+                named = ids[:, :, None] * self.size + choice[:, None, :]
+                reach, named = reach.reshape(len(turned), -1), named.reshape(len(turned), -1)
+                best = self._nearest(reach)
+                ids, sums = np.take_along_axis(named, best, 1), np.take_along_axis(reach, best, 1)
+            found.append(ids)
+        ids = np.concatenate(found)
+        return np.repeat(np.arange(len(units)), ids.shape[1]), ids.ravel()
 
 
 def _units(embeddings: pd.Series) -> np.ndarray:
@@ -134,8 +147,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     Vectors with a cosine of ``min_cosine`` or more, in double precision, are
     linked.  Vectors close to each other pass the same filters, so they meet in
     a join on filters, where the cosine is computed.  The filters grow in number
-    with the table, which keeps the number of vectors per filter level.  A pair
-    is counted in the first filter its vectors share.
+    with the table, which keeps the number of vectors per filter level; so do,
+    slowly, the filters of each vector, which keeps the share of links found
+    level.  A pair is counted in the first filter its vectors share.
 
     Equal vectors are compared once and counted with their copies.  A filter
     with many vectors is split into blocks that are compared pair by pair in

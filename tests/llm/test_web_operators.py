@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from batterbox.llm import spherical, url_filter, warc
 
@@ -72,3 +73,17 @@ def test_vector_links_equal_brute_force(spark):
     assert [found[start + i].n_links for i in range(len(odd))] == [0, 0, 0, 0, 0, 0, 1, 1, 0]
     assert found[start + 7].component_id == start + 6
     assert spherical.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("vectors", [80_000, 1_000_000, 10_000_000, 30_000_000, 100_000_000])
+def test_near_vectors_share_a_filter_in_tables_of_any_size(vectors):
+    rng = np.random.default_rng(2)
+    one, other = rng.normal(size=(2, 2_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = spherical.MIN_COSINE * one + np.sqrt(1 - spherical.MIN_COSINE**2) * other
+    filters = spherical.CapFilters(64, vectors)
+    listed = [set(zip(*(column.tolist() for column in filters.passed(units)), strict=True)) for units in (one, near)]
+    assert min(np.bincount([row for row, _ in listed[0]], minlength=len(one))) >= spherical.FILTERS_PER_VECTOR
+    assert len({row for row, _ in listed[0] & listed[1]}) >= 0.998 * len(one)
