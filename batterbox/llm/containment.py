@@ -1,4 +1,4 @@
-"""Benchmark items inside documents, by MinHash over windows of the item's size."""
+"""Benchmark items inside documents, proposed by their rarest shingles and counted over the whole text."""
 
 from __future__ import annotations
 
@@ -18,13 +18,8 @@ from batterbox.session import ship_package
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Independent minima per window. A window has two to four times the shingles of
-#: an item in its size class, so each minimum finds a contained item about every third time.
-HASHES = 24
-#: Blocks whose minima are taken at once, which bounds the memory that a long text takes.
-BLOCKS_AT_ONCE = 4_096
-#: Bits of the filter that spares most windows the shuffle. Its size does not depend on the data.
-FILTER_BITS = 23
+#: Bits of the filter that keeps shingles of no item out of the join. Its size does not depend on the data.
+FILTER_BITS = 26
 
 
 def shingle_hashes(text: str, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -38,124 +33,90 @@ def shingle_hashes(text: str, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     return joined
 
 
-def _permuted(hashes: np.ndarray, count: int) -> np.ndarray:
-    """``count`` independent orderings of the shingles: one row each."""
-    odd = np.random.default_rng(5).integers(1, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    mixed = hashes[None, :] * odd[:, None]
-    return mixed ^ (mixed >> np.uint64(31))
-
-
-def _keys(minima: np.ndarray, size_class: int) -> np.ndarray:
-    """Join keys that name size class, ordering and minimum at once (orderings by windows)."""
-    salt = np.arange(len(minima), dtype=np.uint64) * np.uint64(64) + np.uint64(size_class)
-    mixed = (minima ^ (salt[:, None] * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(32))
-
+def _item_shingles(items: DataFrame) -> DataFrame:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(i, np.unique(shingle_hashes(text)).view(np.int64)) for i, text in zip(batch["item_id"], batch["text"], strict=True)]
+            yield pd.DataFrame([row for row in rows if len(row[1])], columns=["item_id", "shingles"])
 
-def size_class(shingles: int) -> int:
-    """Class 0 holds items of one shingle, each next one items of up to twice as many."""
-    return max(shingles - 1, 0).bit_length()
+    whole = items.where("text is not null").select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
+    return whole.mapInPandas(hashed, "item_id bigint, shingles array<bigint>").withColumn("item", F.monotonically_increasing_id())
 
 
-def _block_minima(shingles: np.ndarray, hashes: int, width: int) -> np.ndarray:
-    """Smallest value of every ordering in each block of ``width`` shingles."""
-    parts = [shingles[start : start + width * BLOCKS_AT_ONCE] for start in range(0, len(shingles), width * BLOCKS_AT_ONCE)]
-    minima = [np.minimum.reduceat(_permuted(part, hashes), np.arange(0, len(part), width), axis=1) for part in parts]
-    return np.concatenate(minima, axis=1)
+def _rarest_shingles(sketches: DataFrame, min_containment: float) -> DataFrame:
+    """Rows ``key``, ``item``: as many shingles of each item as no document that contains it can lack.
 
+    A document may lack ``size - needed`` shingles, so it has at least one of any
+    ``size - needed + 1``.  Those that the fewest items share propose the fewest pairs.
+    """
+    each = sketches.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    ranked = each.join(each.groupBy("key").agg(F.count(F.lit(1)).alias("items")), "key").groupBy("item", "size").agg(
+        F.sort_array(F.collect_list(F.struct("items", "key"))).alias("ranked")
+    )
+    needed = F.greatest(F.ceil(F.col("size") * min_containment - 1e-6), F.lit(1)).cast("int")
+    return ranked.select("item", F.explode(F.slice("ranked", 1, F.col("size") - needed + 1)["key"]).alias("key"))
 
-def _item_sketches(items: DataFrame, hashes: int) -> DataFrame:
-    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
-                shingles = np.unique(shingle_hashes(text))
-                if len(shingles):
-                    own = size_class(len(shingles))
-                    keys = _keys(_permuted(shingles, hashes).min(axis=1, keepdims=True), own)[:, 0]
-                    rows.append((item_id, own, keys.view(np.int64), shingles.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["item_id", "class", "keys", "shingles"])
 
-    whole = items.where("text is not null").select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
-    return whole.mapInPandas(sketched, "item_id bigint, class int, keys array<bigint>, shingles array<bigint>")
+def _shingle_filter(sketches: DataFrame) -> np.ndarray:
+    """A bit array with two bits set for every shingle of an item."""
+    shingle = F.explode("shingles").alias("shingle")
+    ends = F.array(F.shiftrightunsigned("shingle", 64 - FILTER_BITS), F.col("shingle").bitwiseAND(F.lit(2**FILTER_BITS - 1)))
+    octets = sketches.select(shingle).select(F.explode(ends).alias("place")).groupBy(
+        F.expr("cast(place div 8 as int)").alias("octet")
+    ).agg(F.expr("bit_or(shiftleft(1, cast(place % 8 as int)))").alias("bits"))
+    known = np.zeros(2**FILTER_BITS // 8, np.uint8)
+    for octet, bits in octets.toLocalIterator():
+        known[octet] = bits
+    return known
 
 
-def _candidate_windows(docs: DataFrame, classes: list[int], known: np.ndarray, hashes: int) -> DataFrame:
-    """Windows that may hold an item: ``doc_id``, matching ``keys`` and the window's ``shingles``.
+def _known_shingles(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """The distinct shingles of each whole document that pass the filter: ``doc_id``, ``held``, ``row``."""
 
-    A document is cut into blocks as long as the largest item of a size class;
-    any passage of that length lies within two neighbouring blocks.  Minima are
-    taken once for the smallest blocks and merged for the larger ones.
-    """
-    shift, smallest = np.uint64(64 - FILTER_BITS), min(classes)
+    def passes(places: np.ndarray) -> np.ndarray:
+        return (known[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            ids, keys_of, shingles_of = [], [], []
+            ids, held = [], []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 shingles = shingle_hashes(text.as_py())
-                if not len(shingles):
-                    continue
-                blocks = _block_minima(shingles, hashes, 1 << smallest)
-                for size in range(smallest, max(classes) + 1):
-                    if size > smallest:
-                        blocks = np.minimum.reduceat(blocks, np.arange(0, blocks.shape[1], 2), axis=1)
-                    if size not in classes:
-                        continue
-                    pairs = np.minimum(blocks[:, :-1], blocks[:, 1:]) if blocks.shape[1] > 1 else blocks
-                    keys = _keys(pairs, size)
-                    places = keys >> shift
-                    hits = (known[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1
-                    width = 1 << size
-                    for window in np.flatnonzero(hits.any(axis=0)):
-                        ids.append(doc_id.as_py())
-                        keys_of.append(keys[hits[:, window] == 1, window].view(np.int64))
-                        part = shingles[window * width : (window + 2) * width]
-                        shingles_of.append(np.unique(part).view(np.int64))
-            kind = pa.list_(pa.int64())
-            columns = [pa.array(ids, pa.int64()), pa.array(keys_of, kind), pa.array(shingles_of, kind)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "keys", "shingles"])
+                shingles = shingles[passes(shingles >> np.uint64(64 - FILTER_BITS))]
+                shingles = shingles[passes(shingles & np.uint64(2**FILTER_BITS - 1))]
+                if len(shingles):
+                    ids.append(doc_id.as_py())
+                    held.append(np.unique(shingles).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(held, pa.list_(pa.int64()))], ["doc_id", "held"])
 
     whole = docs.where("text is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return whole.mapInArrow(windows, "doc_id bigint, keys array<bigint>, shingles array<bigint>")
+    return whole.mapInArrow(filtered, "doc_id bigint, held array<bigint>").withColumn("row", F.monotonically_increasing_id())
 
 
-def find_contained(
-    docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT, hashes: int = HASHES
-) -> DataFrame:
+def find_contained(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Items found inside documents: ``doc_id``, ``item_id``, ``containment``.
 
     Containment is the share of an item's distinct five-word shingles (letters
-    and digits, lower case) that one window of the document holds.  Items are
-    partitioned by size, and each class is searched in windows of its own size,
-    so an item fills a quarter to half of its window however long the document is.
-    MinHash proposes windows; the shared shingles are then counted exactly.
+    and digits, lower case) that the document holds, wherever they stand in it,
+    so an item interrupted by other text is found too.  A document that contains
+    an item has at least one of its rarest shingles, which propose the pairs; no
+    pair is missed.  The shared shingles are then counted over the whole document.
 
-    A filter of fixed size, built from all items, keeps windows without any
-    matching minimum out of the join.  Null, empty and wordless texts on either
+    A filter of fixed size, built from all items, keeps the other shingles of the
+    documents out of the join.  Null, empty and wordless texts on either
     side match nothing; an item of fewer than five words matches only a document
     that has exactly those words; an item repeated under several ids matches under each;
     other columns are ignored; empty tables give an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sketches, _ = store(_item_sketches(items, hashes), "item_sketches")
-    classes = [r[0] for r in sketches.select("class").distinct().collect()]
-    if not classes:
+    sketches, _ = store(_item_shingles(items), "item_shingles")
+    if sketches.isEmpty():
         return spark.createDataFrame([], "doc_id bigint, item_id bigint, containment double")
-    place = F.explode(F.transform("keys", lambda key: F.shiftrightunsigned(key, 64 - FILTER_BITS))).alias("place")
-    octets = sketches.select(place).groupBy(F.expr("cast(place div 8 as int)").alias("octet")).agg(
-        F.expr("bit_or(shiftleft(1, cast(place % 8 as int)))").alias("bits")
-    )
-    known = np.zeros(2**FILTER_BITS // 8, np.uint8)
-    for octet, bits in octets.toLocalIterator():
-        known[octet] = bits
-
-    windows = _candidate_windows(docs, classes, known, hashes)
-    keyed = windows.select("doc_id", F.col("shingles").alias("window"), F.explode("keys").alias("key"))
-    item_keys = sketches.select("item_id", "shingles", F.explode("keys").alias("key"))
-    shared = F.size(F.array_intersect("window", "shingles")) / F.size("shingles")
-    found = keyed.join(item_keys, "key").select("doc_id", "item_id", shared.alias("containment"))
+    held, _ = store(_known_shingles(docs, _shingle_filter(sketches)), "known_shingles")
+    rarest, _ = store(_rarest_shingles(sketches, min_containment), "rarest_shingles")
+    pairs = held.select("row", F.explode("held").alias("key")).join(rarest, "key").select("row", "item").distinct()
+    shared = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
+    found = pairs.join(held, "row").join(sketches, "item").select("doc_id", "item_id", shared.alias("containment"))
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")).where(
         F.col("containment") >= min_containment
     )

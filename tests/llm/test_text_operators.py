@@ -132,6 +132,15 @@ def test_contained_items_equal_brute_force(spark):
     assert containment.find_contained(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_interrupted_items_are_found(spark):
+    words = [f"w{i}" for i in range(60)]
+    apart = [" ".join([*words[:30], *[f"x{i}" for i in range(gap)], *words[30:]]) for gap in (0, 30, 60, 100, 5_000)]
+    texts = [" ".join(f"y{i}" for i in range(shift)) + " " + text for text in apart for shift in range(0, 60, 7)]
+    items = spark.createDataFrame([(0, " ".join(words))], "item_id bigint, text string")
+    found = {r.doc_id: r.containment for r in containment.find_contained(documents(spark, texts), items).collect()}
+    assert found == {i: 1.0 if i < 9 else 52 / 56 for i in range(len(texts))}
+
+
 def test_resampling_keeps_the_good_held_out_documents(spark):
     rng = random.Random(3)
     plain = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(60)) for _ in range(300)]
