@@ -31,29 +31,38 @@ def write_archives(pages: DataFrame, path: str) -> None:
     The payload is the ``html`` in UTF-8 (null: empty).  Of pages with equal
     payloads of ``MIN_REVISIT_BYTES`` or more, the smallest ``page_id`` is a
     response and the others are revisits that name it.  Copies are found on
-    digests alone; page texts are joined with the outcome by ``page_id``, so a
-    payload shared by many pages does not gather in one task.  Pages that repeat
-    a ``page_id`` each get a record.
+    digests alone; page texts are joined with the outcome by ``page_id`` and
+    digest, so a payload shared by many pages does not gather in one task.
+
+    Every row gets a record, named by its ``page_id`` and digest.  Pages that
+    repeat a ``page_id`` with another payload are therefore told apart.  A page
+    without a ``page_id`` is never named by a revisit, but can be one.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    digests = pages.select("page_id", F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"))
+    digest = F.sha2(html, 256).alias("digest")
+    digests = pages.select("page_id", digest, F.octet_length(html).alias("size"))
     digests = digests.where(F.col("size") >= MIN_REVISIT_BYTES)
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(shared, "digest").where("page_id > refers_to").select(F.col("page_id").alias("_id"), "refers_to").distinct()
-    known, _ = store(revisits, "revisits")
-    joined = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html")).join(
-        known, F.col("page_id") == F.col("_id"), "left"
+    later = F.col("refers_to").isNotNull() & (F.col("page_id").isNull() | (F.col("page_id") > F.col("refers_to")))
+    revisits = digests.join(shared, "digest").where(later)
+    known, _ = store(revisits.select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), "refers_to").distinct(), "revisits")
+    joined = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html"), digest).join(
+        known, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left"
     )
+
+    def name(page_id: str) -> F.Column:
+        return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page_id).cast("string"), F.lit("none")), F.lit(":"), "digest", F.lit(">"))
+
     again = F.col("refers_to").isNotNull()
     payload = F.when(again, "").otherwise(F.col("html"))
     target = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20")
     record = F.concat(
         F.lit(MAGIC),
         F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
-        F.lit(">\r\nWARC-Target-URI: "), target,
-        F.lit("\r\nWARC-Payload-Digest: sha256:"), F.sha2("html", 256),
-        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))).otherwise(""),
+        F.lit("\r\nWARC-Record-ID: "), name("page_id"),
+        F.lit("\r\nWARC-Target-URI: "), target,
+        F.lit("\r\nWARC-Payload-Digest: sha256:"), "digest",
+        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: "), name("refers_to"))).otherwise(""),
         F.lit("\r\nContent-Length: "), F.octet_length(payload).cast("string"), F.lit(RECORD_END), payload,
     )
     joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
@@ -204,7 +213,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``
     and ``refers_to``; a revisit has the payload of the response it refers to.
-    Null and empty pages have an empty payload; an empty table gives no rows.
+    Null and empty pages have an empty payload; pages whose ``page_id`` is null or
+    repeated each have their row; an empty table gives no rows.
     """
     spark = pages.sparkSession
     path = work_dir(spark, "archives")
@@ -212,14 +222,15 @@ def page_records(pages: DataFrame) -> DataFrame:
     records = read_archives(spark, path)
 
     def page(column: str) -> F.Column:
-        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+):\w+>$", 1).try_cast("bigint")
 
     read = records.select(
-        page("record_id").alias("page_id"), "payload_bytes", "own_digest", "record_type", page("refers_to").alias("refers_to")
+        page("record_id").alias("page_id"), "payload_bytes", "own_digest", "record_type", page("refers_to").alias("refers_to"),
+        "record_id", F.col("refers_to").alias("response_id"),
     )
     responses = read.where("record_type = 'response'")
-    full = responses.select(F.col("page_id").alias("_id"), F.col("payload_bytes").alias("_bytes"), F.col("own_digest").alias("_digest"))
-    revisits = read.where("record_type = 'revisit'").join(full.dropDuplicates(["_id"]), F.col("refers_to") == F.col("_id"), "left")
+    full = responses.select(F.col("record_id").alias("_id"), F.col("payload_bytes").alias("_bytes"), F.col("own_digest").alias("_digest"))
+    revisits = read.where("record_type = 'revisit'").join(full.dropDuplicates(["_id"]), F.col("response_id") == F.col("_id"), "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.withColumnRenamed("own_digest", "payload_digest").select(*columns).union(
         revisits.drop("payload_bytes").withColumnsRenamed({"_bytes": "payload_bytes", "_digest": "payload_digest"}).select(*columns)

@@ -50,6 +50,20 @@ def test_archives_survive_payloads_that_look_like_records(spark):
         assert (row.record_type, row.refers_to) == expected
 
 
+def test_pages_with_null_or_repeated_ids_keep_their_records(spark):
+    # Made-up pages: ids that are null, or repeated with the same and with another payload.
+    long, other = "long page " * 20, "another page " * 20
+    rows = [(1, long), (None, "short"), (2, long), (None, long), (2, other), (3, other), (3, "x"), (None, other * 2), (None, other * 2), (1, long), (4, "last")]
+    pages = spark.createDataFrame([(i, "http://a/b", html) for i, html in rows], "page_id bigint, url string, html string").coalesce(1)
+    found = [(r.page_id, r.payload_digest, r.payload_bytes, r.record_type, r.refers_to) for r in warc.page_records(pages).collect()]
+    revisits = {(2, long): 1, (None, long): 1, (3, other): 2}
+    expected = [
+        (i, hashlib.sha256(html.encode()).hexdigest(), len(html), "revisit" if (i, html) in revisits else "response", revisits.get((i, html)))
+        for i, html in rows
+    ]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(120, 16))
