@@ -141,6 +141,14 @@ def test_interrupted_items_are_found(spark):
     assert found == {i: 1.0 if i < 9 else 52 / 56 for i in range(len(texts))}
 
 
+def test_no_barely_contained_item_is_missed(spark):
+    items = [[f"w{i}x{j}" for j in range(37)] for i in range(3_000)]
+    texts = [" ".join([*[f"y{i}x{j}" for j in range(i % 40)], *item[:31], *[f"z{i}x{j}" for j in range(40)]]) for i, item in enumerate(items)]
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = containment.find_contained(documents(spark, texts), table).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(i, i, 27 / 33) for i in range(len(items))]
+
+
 def test_resampling_keeps_the_good_held_out_documents(spark):
     rng = random.Random(3)
     plain = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(60)) for _ in range(300)]
