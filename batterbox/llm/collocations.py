@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,14 @@ MIN_COUNT = 100
 TOP_PHRASES = 2000
 UNKNOWN = "und"
 #: Text that one task mines at once. A larger shard prunes more and takes more memory.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 32 << 20
 #: Candidates are remembered by this many bits of their hash, in a bitmap of fixed size.
 BITMAP_BITS = 27
 #: Phrases whose counts and texts a task holds before it hands them on.
 HELD_PHRASES = 200_000
 #: Rows and bytes of text turned into words at a time.
 SLICE_ROWS = 500
-WINDOW_BYTES = 1 << 22
+WINDOW_BYTES = 1 << 18
 
 _BLANK, _BREAK = 1, 2
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -43,6 +44,7 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
+@lru_cache(2)
 def _powers(base: int, count: int) -> np.ndarray:
     """Powers of ``base`` modulo 2**64."""
     out = np.full(count, base, np.uint64)
@@ -99,14 +101,14 @@ class PhraseKeys:
 
     def __init__(self, keys: np.ndarray, pieces: np.ndarray):
         self.words, self.pieces, self.size = keys, pieces, 1
-        self.at, self.found = np.arange(len(keys)), keys
+        self.at, self.found = np.arange(len(keys), dtype=np.int32), keys
         self._keys = keys.copy()
 
     def extend(self, kept: np.ndarray) -> None:
         """Lengthen the phrases of which both shorter parts were ``kept`` (a flag for each one found)."""
         alive = np.zeros(len(self.words) + 1, bool)
         alive[self.at] = kept
-        start = np.flatnonzero(alive[:-1] & alive[1:])
+        start = np.flatnonzero(alive[:-1] & alive[1:]).astype(np.int32)
         start = start[start + self.size < len(self.words)]
         start = start[self.pieces[start] == self.pieces[start + self.size]]
         self.found = _mixed(self._keys[start] * np.uint64(_ODD) + self.words[start + self.size])
@@ -165,7 +167,7 @@ def _candidate_bitmap(texts: DataFrame, min_count: int, longest: int, shard_byte
 
         for langs, whole in _slices(batches):
             words = split_words(whole, langs)
-            held.append((words.keys, (words.pieces + pieces).astype(np.int64)))
+            held.append((words.keys, (words.pieces + pieces).astype(np.int32)))
             pieces += int(words.pieces[-1]) + 1 if len(words.pieces) else 0
             size += sum(map(len, whole))
             if size >= shard_bytes:
@@ -182,7 +184,7 @@ def _candidate_bitmap(texts: DataFrame, min_count: int, longest: int, shard_byte
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
     found = bits.toArrow()
     bitmap[found["place"].to_numpy()] = found["bits"].to_numpy()
-    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
+    return bitmap.view(np.uint8)
 
 
 def count_phrases(
@@ -196,8 +198,7 @@ def count_phrases(
     spark = docs.sparkSession
     ship_package(spark)
     texts = _lang_and_text(docs)
-    known = np.packbits(_candidate_bitmap(texts, min_count, longest, shard_bytes), bitorder="little")
-    candidates = spark.sparkContext.broadcast(known)
+    candidates = spark.sparkContext.broadcast(_candidate_bitmap(texts, min_count, longest, shard_bytes))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}

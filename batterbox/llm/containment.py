@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batterbox.llm.tables import read_table, store
+from batterbox.llm.tables import pick_rows, read_table, row_name, store
 from batterbox.llm.text import small_batches, word_hash
 from batterbox.session import ship_package
 
@@ -123,9 +123,9 @@ def find_contained(docs: DataFrame, items: DataFrame, min_containment: float = M
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain an item."""
-    found = find_contained(docs, items).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_id"], "left_anti")
+    """``docs`` without the documents that contain an item; ``doc_id`` may be null or repeated."""
+    found = find_contained(docs.select(row_name(docs).alias("doc_id"), "text"), items)
+    return pick_rows(docs, found.select(F.col("doc_id").alias("row")).distinct(), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from batterbox.llm.ranking import with_position
-from batterbox.llm.tables import read_table
+from batterbox.llm.tables import read_table, store
 from batterbox.session import ship_package
 
 SHARDS = 40
@@ -49,12 +49,17 @@ def hilbert_index(levels: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordinal(docs: DataFrame, name: str) -> Column:
-    """A number that sorts like the column: itself, or the first seven bytes of a text."""
-    if isinstance(docs.schema[name].dataType, StringType):
-        start = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(name).cast("double"), F.lit(-1.0))
+def _text_levels(docs: DataFrame, name: str, bits: int) -> DataFrame:
+    """``value`` and ``level`` of a text column: values in order, cut into levels of about equal row counts."""
+    sizes = docs.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    sliced, _ = store(sizes.repartitionByRange("value").withColumn("slice", F.spark_partition_id()), "value_counts")
+    slices = sliced.groupBy("slice").agg(F.sum("n").alias("total"))
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = slices.select("slice", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
+    earlier = Window.partitionBy("slice").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    passed = sliced.withColumn("passed", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(starts, "slice")
+    total = sliced.agg(F.sum("n")).first()[0] or 1
+    return passed.select("value", F.expr(f"cast((start + passed + n div 2) * {2**bits} div {total} as int)").alias("level"))
 
 
 def hilbert_shards(
@@ -62,7 +67,7 @@ def hilbert_shards(
 ) -> DataFrame:
     """Assign every document to a shard: ``doc_id``, ``size``, ``text_crc32``, ``curve``, ``shard``, ``slot``.
 
-    Every dimension is quantised at its own quantiles, rows are ordered by
+    Every dimension is quantised at its own quantiles, texts by their whole values.  Rows are ordered by
     their Hilbert index and cut into ``shards`` runs whose row counts differ by
     at most one.  A file then covers a small box of metadata, so filters on any
     of the dimensions skip most files.  ``slot`` counts from 0 in each shard.
@@ -77,20 +82,27 @@ def hilbert_shards(
         "doc_id",
         (F.octet_length(text) + ROW_OVERHEAD_BYTES).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        *[_ordinal(docs, name).alias(f"_{i}") for i, name in enumerate(dimensions)],
+        *[F.col(name).alias(f"_{i}") for i, name in enumerate(dimensions)],
     )
-    shares = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = narrow.agg(*[F.percentile_approx(f"_{i}", shares) for i in range(len(dimensions))]).first()
-
-    def level(i: int) -> Column:
-        passed = [F.when(F.col(f"_{i}") > cut, 1).otherwise(0) for cut in cuts[i] or []]
-        return F.aggregate(F.array(*passed), F.lit(0), lambda total, one: total + one) if passed else F.lit(0)
+    texts = [i for i, name in enumerate(dimensions) if isinstance(docs.schema[name].dataType, StringType)]
+    numbers = [i for i in range(len(dimensions)) if i not in texts]
+    levels = {}
+    if numbers:
+        value = {i: F.coalesce(F.col(f"_{i}").cast("double"), F.lit(-1.0)) for i in numbers}
+        shares = [i / 2**bits for i in range(1, 2**bits)]
+        found = narrow.agg(*[F.percentile_approx(value[i], shares) for i in numbers]).first()
+        for i, cuts in zip(numbers, found, strict=True):
+            levels[i] = sum((F.when(value[i] > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
+    for i in texts:
+        placed = _text_levels(narrow, f"_{i}", bits).withColumnsRenamed({"value": f"_value{i}", "level": f"_level{i}"})
+        narrow = narrow.join(placed, narrow[f"_{i}"].eqNullSafe(placed[f"_value{i}"]))
+        levels[i] = F.col(f"_level{i}")
 
     @F.pandas_udf("bigint")
     def curve(levels: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.stack(levels.to_numpy()), bits) if len(levels) else [], dtype="int64")
 
-    placed = narrow.select("doc_id", "size", "text_crc32", curve(F.array(*map(level, range(len(dimensions))))).alias("curve"))
+    placed = narrow.select("doc_id", "size", "text_crc32", curve(F.array(*[levels[i] for i in range(len(dimensions))])).alias("curve"))
     ordered, total = with_position(placed, F.col("curve"), F.col("text_crc32"), F.col("doc_id"))
     shard = F.expr(f"position * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")

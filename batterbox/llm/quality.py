@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.ranking import with_position
-from batterbox.llm.tables import read_table, store
+from batterbox.llm.tables import pick_rows, read_table, row_name, store
 from batterbox.llm.text import small_batches, word_hash
 from batterbox.session import ship_package
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 10_000
 #: Scales the random part of the draw: 1 samples in proportion to the weights, 0 just ranks.
-TEMPERATURE = 0.05
+TEMPERATURE = 1.0
 SEED = 17
+#: Most well-rated documents that the target model learns from: a random sample of them beyond that.
+MAX_TARGET_DOCUMENTS = 50_000
 REPEATED = 0x9E3779B1
 
 
@@ -59,7 +61,7 @@ def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
 
 
 def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """``doc_id`` and ``log_weight``: log of target over raw likelihood of each whole text.
+    """``doc_id``, ``row`` (its name) and ``log_weight``: log of target over raw likelihood of each whole text.
 
     Both generative models are bags of hashed n-grams with add-one smoothing,
     counted over all of ``target`` and all of ``docs``.  A text's own n-grams
@@ -78,10 +80,11 @@ def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = BUCKET
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            weights = [weight(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
+            weights = [weight(text.as_py()) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(weights, pa.float64())], ["doc_id", "row", "log_weight"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), whole).mapInArrow(weighed, "doc_id bigint, log_weight double")
+    named = docs.select(F.col("doc_id").cast("bigint"), row_name(docs).alias("row"), whole)
+    return named.mapInArrow(weighed, "doc_id bigint, row bigint, log_weight double")
 
 
 def _separating_weight(weights: DataFrame, labels: DataFrame) -> float:
@@ -105,35 +108,41 @@ def _separating_weight(weights: DataFrame, labels: DataFrame) -> float:
 
 
 def resample(docs: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
-    """The documents drawn: ``doc_id``, ``log_weight``.
-
-    The target is the text of every second document labelled ``quality`` 1; the
-    other labelled documents set the number drawn.  Adding Gumbel noise to the log weights and keeping the k largest draws k documents
-    without replacement; k is the number of documents on the good side of the
-    weight that best separates the labelled ones.  The noise is a hash of
-    ``doc_id``, so a draw can be repeated.
-
-    Null and empty texts have log weight 0.  Without labels of both kinds
-    nothing can be told apart and every document is kept.
+    """The documents drawn: ``doc_id``, ``row`` (its name) and ``log_weight``.
+
+    The target is the text of every second document labelled ``quality`` 1, at
+    most ``MAX_TARGET_DOCUMENTS``; the other labelled documents set the number
+    drawn.  Adding Gumbel noise to the log weights and keeping the k largest
+    draws k documents without replacement; k is the number of documents on the
+    good side of the weight that best separates the labelled ones.  The noise
+    is a hash of ``doc_id`` and text, so a draw can be repeated.
+
+    Null and empty texts have log weight 0.  Documents with a null ``doc_id``
+    have no label but are drawn like others; equal rows get equal scores.
+    Other columns are ignored and an empty table gives no rows.  Without labels
+    of both kinds nothing can be told apart and every document is kept.
     """
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2)) == 1
     good = labels.where((F.col("quality") == 1) & ~held_out).select(F.col("doc_id").alias("_id")).distinct()
-    target = docs.join(good, docs["doc_id"] == good["_id"], "left_semi")
+    share = MAX_TARGET_DOCUMENTS / max(good.count(), 1)
+    # Bounded by MAX_TARGET_DOCUMENTS, so it may be sent to every task and no text is shuffled.
+    sample = F.broadcast(good.where(F.pmod(F.xxhash64("_id", F.lit(seed + 1)), F.lit(2**30)) < int(2**30 * min(1, share))))
+    target = docs.join(sample, docs["doc_id"] == sample["_id"], "left_semi")
     weights, _ = store(importance_weights(docs, target), "quality_weights")
     cut = _separating_weight(weights, labels.where(held_out))
     wanted = weights.where(F.col("log_weight") > cut).count()
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40
+    uniform = (F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(2**40)) + 0.5) / 2**40
     noisy = weights.withColumn("_key", F.col("log_weight") - temperature * F.log(-F.log(uniform)))
-    ranked, _ = with_position(noisy, F.desc("_key"), F.col("doc_id"))
-    return ranked.where(F.col("position") < wanted).select("doc_id", "log_weight")
+    ranked, _ = with_position(noisy, F.desc("_key"), F.col("row"))
+    return ranked.where(F.col("position") < wanted).select("doc_id", "row", "log_weight")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the draw leaves out."""
-    drawn = resample(docs, labels).select(F.col("doc_id").alias("_id"))
-    return docs.join(drawn, docs["doc_id"] == drawn["_id"], "left_semi")
+    """``docs`` without the documents that the draw leaves out; ``doc_id`` may be null or repeated."""
+    return pick_rows(docs, resample(docs, labels).select("row"))
 
 
 def selected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents whose text resembles the well-rated ones, with their log weight."""
-    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    drawn = resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return drawn.select("doc_id", "log_weight")

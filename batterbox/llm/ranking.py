@@ -16,12 +16,10 @@ def with_position(rows: DataFrame, *order: Column) -> tuple[DataFrame, int]:
     slices before it, a table with one row per slice.
     """
     sliced, _ = store(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size")).collect()
-    offsets, total = {}, 0
-    for part, size in sorted(sizes):
-        offsets[part], total = total, total + size
-    if not offsets:
-        return sliced.drop("_slice").withColumn("position", F.lit(0).cast("bigint")), 0
-    offset = F.element_at(F.create_map(*[F.lit(x).cast("bigint") for pair in offsets.items() for x in pair]), F.col("_slice").cast("bigint"))
+    sizes, _ = store(sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size")), "slice_sizes")
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order)) - 1
-    return sliced.withColumn("position", offset + place).drop("_slice"), total
+    placed = sliced.withColumn("_place", place).join(offsets, "_slice")
+    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    return placed.withColumn("position", F.col("_offset") + F.col("_place")).drop("_slice", "_offset", "_place"), total

@@ -86,13 +86,11 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: dict[str, int] |
     blobs.select("blob", "text", "rules").mapInArrow(scanned, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
 
 
-def find_secrets(docs: DataFrame, ledger_path: str | None = None, rules: dict[str, int] | None = None) -> DataFrame:
-    """Findings of every document: ``doc_id``, ``found``: array of (start, rank, kind, end).
+def blob_findings(docs: DataFrame, ledger_path: str | None = None, rules: dict[str, int] | None = None) -> DataFrame:
+    """One row per text with findings: ``blob``, ``found``: array of (start, rank, kind, end).
 
-    ``found`` is ordered by start, then by the order of ``rules``; it is empty
-    for null, empty and clean texts.  Pass a ``ledger_path`` to keep the ledger
-    between runs; without one a new ledger is made for this run.  Other
-    columns are ignored; repeated rows each get their findings.
+    Texts that the ledger at ``ledger_path`` lacks are scanned first; without a
+    path a new ledger is made for this run.
     """
     spark = docs.sparkSession
     rules = rules or RULES
@@ -100,7 +98,7 @@ def find_secrets(docs: DataFrame, ledger_path: str | None = None, rules: dict[st
     update_ledger(docs, ledger_path, rules)
     order = F.create_map(*[F.lit(x) for rank, (name, version) in enumerate(rules.items()) for x in (f"{name}@{version}", rank)])
     rank = order[F.concat_ws("@", "rule", "version")]
-    found = (
+    return (
         spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
         .where(rank.isNotNull() & (F.size("spans") > 0))
         .dropDuplicates(["blob", "rule", "version"])
@@ -108,6 +106,17 @@ def find_secrets(docs: DataFrame, ledger_path: str | None = None, rules: dict[st
         .groupBy("blob")
         .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end"))).alias("found"))
     )
+
+
+def find_secrets(docs: DataFrame, ledger_path: str | None = None, rules: dict[str, int] | None = None) -> DataFrame:
+    """Findings of every document: ``doc_id``, ``found``: array of (start, rank, kind, end).
+
+    ``found`` is ordered by start, then by the order of ``rules``; it is empty
+    for null, empty and clean texts.  Pass a ``ledger_path`` to keep the ledger
+    between runs.  Other columns are ignored; repeated rows each get their
+    findings, and ``doc_id`` may be null or repeated.
+    """
+    found = blob_findings(docs, ledger_path, rules)
     paths = docs.select("doc_id", _blob("text").alias("blob"))
     nothing = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
     return paths.join(found, "blob", "left").select("doc_id", F.coalesce("found", nothing).alias("found"))
@@ -117,24 +126,24 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a marker and ``n_chars`` kept true.
 
     Overlapping findings are replaced as one.  Documents without findings stay
-    as they are.
+    as they are.  Findings belong to texts, so ``doc_id`` may be null or repeated.
     """
-    found = find_secrets(docs).where("size(found) > 0").select(F.col("doc_id").alias("_id"), "found")
+    findings = blob_findings(docs)
+    joined = docs.join(findings, F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256) == findings["blob"], "left")
+    found, text = findings["found"], docs["text"]
     # Walk the spans in order: the text kept so far, and the end of the last span.
     start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
 
     def step(done, span):
-        gap = F.substr(F.col("_text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        gap = F.substr(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         marker = F.when(span["start"] >= done["at"], F.lit(REDACTED)).otherwise("")
         return F.struct(F.concat(done["kept"], gap, marker).alias("kept"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    clean = F.aggregate("found", start, step, lambda done: F.concat(done["kept"], F.substr(F.col("_text"), done["at"] + 1)))
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn("_text", F.col("text"))
-    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(clean)
-    columns = {"text": text}
-    if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("found").isNull(), F.col("n_chars")).otherwise(F.length(clean))
-    return joined.withColumns(columns).select(*[f"`{c}`" for c in docs.columns])
+    clean = F.aggregate(found, start, step, lambda done: F.concat(done["kept"], F.substr(text, done["at"] + 1)))
+    changed = {"text": clean, "n_chars": F.length(clean)}
+    return joined.select(
+        *[F.when(found.isNotNull(), changed[c]).otherwise(docs[c]).alias(c) if c in changed else docs[c] for c in docs.columns]
+    )
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

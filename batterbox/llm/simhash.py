@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.llm.components import connected_components
-from batterbox.llm.tables import read_table, store
+from batterbox.llm.tables import pick_rows, read_table, row_name, store
 from batterbox.llm.text import small_batches
 from batterbox.session import ship_package
 
@@ -130,9 +130,18 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, the smallest ``doc_id``, of each near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """``docs`` with one document of each near-duplicate group: the smallest ``doc_id``, a null one last.
+
+    ``doc_id`` may be null or repeated; of equal rows one stays.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    names = docs.select(row_name(docs).alias("doc_id"), "text")
+    ids = docs.select(row_name(docs).alias("doc_id"), F.col("doc_id").cast("bigint").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", F.col("doc_id").alias("row")))
+    kept = near_duplicates(names).join(ids, "doc_id").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return pick_rows(docs, kept).withColumn(row, row_name(docs)).dropDuplicates([row]).drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

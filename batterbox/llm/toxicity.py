@@ -172,8 +172,11 @@ def category_probabilities(docs: DataFrame, labels: DataFrame, categories: list[
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents judged toxic, with the probability that they are and that they are toxic junk."""
+    """Documents judged toxic, with the probability that they are and that they are toxic junk.
+
+    Junk comes first in the chain, so the toxicity verdict builds on it.
+    """
     labels = read_table(spark, data_dir, "labels")
     labels = labels.withColumn("toxic_junk", ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int"))
-    found = category_probabilities(read_table(spark, data_dir, "documents"), labels, ["toxic", "toxic_junk"])
+    found = category_probabilities(read_table(spark, data_dir, "documents"), labels, ["toxic_junk", "toxic"])
     return found.where("toxic >= 0.5")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from datetime import UTC, datetime
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,18 +15,20 @@ from batterbox.llm.tables import read_table, store
 from batterbox.session import remove_own_path, ship_package, work_dir
 
 MAGIC = "WARC/1.1\r\n"
+#: Tells readers that a revisit stands for a payload with the same digest.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_END = "\r\n\r\n"
 #: Shorter payloads are always stored in full.
 MIN_REVISIT_BYTES = 100
 _HEADER = re.compile(rb"([A-Za-z-]+): *([^\r\n]*)\r\n")
 _FIELDS = {b"warc-type": "record_type", b"warc-record-id": "record_id", b"warc-refers-to": "refers_to", b"warc-payload-digest": "digest"}
 _PIECES = (
-    "path string, block bigint, start bigint, length bigint, size bigint, record_type string, record_id string, "
+    "path string, block bigint, name bigint, start bigint, length bigint, size bigint, record_type string, record_id string, "
     "refers_to string, digest string, own_digest string, payload_bytes bigint"
 )
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, captured: datetime | None = None) -> None:
     """Write one record per page under ``path``; equal payloads are stored once.
 
     The payload is the ``html`` in UTF-8 (null: empty).  Of pages with equal
@@ -37,7 +40,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Every row gets a record, named by its ``page_id`` and digest.  Pages that
     repeat a ``page_id`` with another payload are therefore told apart.  A page
     without a ``page_id`` is never named by a revisit, but can be one.
+    ``captured`` (default: now) dates all records.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     digest = F.sha2(html, 256).alias("digest")
     digests = pages.select("page_id", digest, F.octet_length(html).alias("size"))
@@ -60,9 +65,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit(MAGIC),
         F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name("page_id"),
-        F.lit("\r\nWARC-Target-URI: "), target,
+        F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), target,
         F.lit("\r\nWARC-Payload-Digest: sha256:"), "digest",
-        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: "), name("refers_to"))).otherwise(""),
+        F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {REVISIT_PROFILE}\r\nWARC-Refers-To: "), name("refers_to"))).otherwise(""),
         F.lit("\r\nContent-Length: "), F.octet_length(payload).cast("string"), F.lit(RECORD_END), payload,
     )
     joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
@@ -79,19 +84,19 @@ def _pieces(archives: DataFrame) -> DataFrame:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, block = 0, None
         schema = pa.schema([
-            (name, pa.int64() if kind == "bigint" else pa.string()) for name, kind in (c.split() for c in _PIECES.split(", "))
+            (field, pa.int64() if kind == "bigint" else pa.string()) for field, kind in (c.split() for c in _PIECES.split(", "))
         ])
         for batch in batches:
             rows = []
-            for path, first, value in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for path, first, name, value in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if (path, first) != block:
                     place, block = 0, (path, first)
-                row = {"path": path, "block": first, "start": place, "length": len(value) + magic}
+                row = {"path": path, "block": first, "name": name, "start": place, "length": len(value) + magic}
                 head = value.find(b"\r\n\r\n")
                 fields = {k.lower(): v for k, v in _HEADER.findall(value[: head + 2])} if head >= 0 else {}
                 if fields.get(b"content-length", b"").isdigit():
                     size = int(fields[b"content-length"])
-                    row |= {name: fields[k].decode("utf-8", "replace") for k, name in _FIELDS.items() if k in fields}
+                    row |= {field: fields[k].decode("utf-8", "replace") for k, field in _FIELDS.items() if k in fields}
                     row |= {"size": magic + head + 4 + size + end, "payload_bytes": size}
                     if head + 4 + size <= len(value):
                         row["own_digest"] = hashlib.sha256(value[head + 4 : head + 4 + size]).hexdigest()
@@ -103,10 +108,10 @@ def _pieces(archives: DataFrame) -> DataFrame:
 
 
 def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Everything between two magics: its file and block, ``name`` (a hash of its bytes) and ``value``."""
     lines = spark.read.option("lineSep", MAGIC).text(path)
-    return lines.select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary")
-    )
+    place = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block")]
+    return lines.select(*place, F.xxhash64("value").alias("name"), F.col("value").cast("binary"))
 
 
 def _reachable(pieces: DataFrame) -> DataFrame:
@@ -180,25 +185,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _assembled(spark: SparkSession, path: str, split: DataFrame, placed: DataFrame) -> DataFrame:
-    """Records whose payload holds the magic, with the digest of all their pieces."""
-    spans = split.select("path", F.col("offset").alias("record"), "next")
-    inside = placed.join(spans, "path").where("offset >= record and offset < next").select("path", "block", "start", "record", "offset")
-    magic = F.lit(MAGIC).cast("binary")
+    """Records whose payload holds the magic, with the digest of all their pieces.
 
-    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, block = 0, None
-        for batch in batches:
-            starts = []
-            for path, first, value in zip(*batch.columns, strict=True):
-                if (path, first) != block:
-                    place, block = 0, (path, first)
-                starts.append(place)
-                place += len(value.as_buffer()) + len(MAGIC)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts, pa.int64())], ["path", "block", "value", "start"])
-
-    again = _read_pieces(spark, path).mapInArrow(located, "path string, block bigint, value binary, start bigint")
-    parts = again.join(inside, ["path", "block", "start"]).groupBy("path", "record").agg(
-        F.sort_array(F.collect_list(F.struct("offset", F.concat(magic, "value").alias("bytes")))).alias("parts")
+    The second reading finds the pieces by file and hash, not by place, so it
+    may cut the files into other blocks than the first one.
+    """
+    starts = split.select("path", "offset", F.struct(F.col("offset").alias("record"), "next").alias("own"))
+    upto = Window.partitionBy("path").orderBy("offset")
+    # Records do not overlap: a piece can only belong to the last record that starts before it.
+    owned = placed.select("path", "offset", "name").join(starts, ["path", "offset"], "left")
+    owned = owned.withColumn("own", F.last("own", ignorenulls=True).over(upto)).where("offset < own.next")
+    inside, _ = store(owned.select("path", "name", "offset", "own.record"), "archive_parts")
+    wanted = inside.select("path", "name").distinct()
+    again = _read_pieces(spark, path).join(wanted, ["path", "name"], "left_semi").groupBy("path", "name").agg(F.first("value").alias("value"))
+    parts = again.join(inside, ["path", "name"]).groupBy("path", "record").agg(
+        F.sort_array(F.collect_list(F.struct("offset", F.concat(F.lit(MAGIC).cast("binary"), "value").alias("bytes")))).alias("parts")
     )
     record = F.aggregate("parts", F.lit(b"").cast("binary"), lambda done, part: F.concat(done, part["bytes"]))
     payload = F.expr(f"substring(bytes, cast(size - payload_bytes - {len(RECORD_END)} + 1 as int), cast(payload_bytes as int))")
