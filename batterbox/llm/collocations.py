@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +20,10 @@ LONGEST_PHRASE = 5
 MIN_COUNT = 100
 TOP_PHRASES = 2000
 UNKNOWN = "und"
-#: Text that one task mines at once. A larger shard prunes more and takes more memory.
-SHARD_BYTES = 32 << 20
+#: Parts of the corpus mined on their own. More of them lower the support each one needs.
+SHARDS = 10
+#: Text whose phrases a task counts before it hands the counts on.
+CHUNK_BYTES = 32 << 20
 #: Candidates are remembered by this many bits of their hash, in a bitmap of fixed size.
 BITMAP_BITS = 27
 #: Phrases whose counts and texts a task holds before it hands them on.
@@ -120,18 +122,26 @@ def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def frequent_in_shard(keys: np.ndarray, pieces: np.ndarray, support: int, longest: int) -> np.ndarray:
-    """Hashes of all phrases of 1 to ``longest`` words that occur ``support`` times or more."""
-    phrases, out = PhraseKeys(keys, pieces), []
-    for _ in range(longest):
-        ordered = np.sort(phrases.found)
-        often = ordered[: max(len(ordered) - support + 1, 0)]
-        often = np.unique(often[often == ordered[support - 1 :]])
-        out.append(often)
-        known = np.zeros(1 << 24, bool)
-        known[_slots(often, 24)] = True
-        phrases.extend(known[_slots(phrases.found, 24)])
-    return np.concatenate(out)
+def _listed(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bitmap may hold each key: never false for one that was put in."""
+    slot = _slots(keys, BITMAP_BITS)
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
+def count_keys(keys: np.ndarray, pieces: np.ndarray, sizes: range, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of all phrases whose number of words is in ``sizes``.
+
+    With ``pairs``, phrases of three or more words are left out unless every
+    two neighbouring words are listed there.
+    """
+    phrases, found = PhraseKeys(keys, pieces), []
+    for size in range(1, sizes.stop):
+        if size in sizes:
+            found.append(np.unique(phrases.found, return_counts=True))
+        if size + 1 < sizes.stop:
+            kept = np.ones(len(phrases.found), bool) if size != 2 or pairs is None else _listed(pairs, phrases.found)
+            phrases.extend(kept)
+    return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
 
 
 def _lang_and_text(docs: DataFrame) -> DataFrame:
@@ -146,59 +156,61 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
 
 
-def _candidate_bitmap(texts: DataFrame, min_count: int, longest: int, shard_bytes: int) -> np.ndarray:
-    """A bit for every phrase that is frequent in some shard.
+def _candidates(texts: DataFrame, min_count: int, sizes: range, pairs: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap with every phrase of ``sizes`` words that is frequent in some shard.
 
-    Shards are mined on their own, at a support lowered in proportion to their
-    share of the text.  A phrase below that in every shard is below
-    ``min_count`` overall, so no frequent phrase is missing.
+    A phrase that stays below ``min_count / SHARDS`` in every shard stays below
+    ``min_count`` overall, so no frequent phrase is missing.  Tasks add up
+    their own text first, so a shard may span any number of them.
     """
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    listed = None if pairs is None else texts.sparkSession.sparkContext.broadcast(pairs)
 
     def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, pieces = [], 0, 0
+        shard, held, size, pieces = TaskContext.get().partitionId() % SHARDS, [], 0, 0
 
-        def found() -> pa.RecordBatch:
-            support = max(-(-min_count * size // total), 1)
+        def counts() -> Iterator[pa.RecordBatch]:
             keys, places = (np.concatenate(parts) for parts in zip(*held, strict=True))
             held.clear()
-            often = frequent_in_shard(keys, places, support, longest)
-            return pa.RecordBatch.from_arrays([pa.array(_slots(often, BITMAP_BITS))], ["slot"])
+            keys, n = count_keys(keys, places, sizes, listed and listed.value)
+            for i in range(0, len(keys), 100_000):
+                part = keys[i : i + 100_000].view(np.int64), n[i : i + 100_000].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), shard, np.int32)), *map(pa.array, part)], ["shard", "key", "n"])
 
         for langs, whole in _slices(batches):
             words = split_words(whole, langs)
             held.append((words.keys, (words.pieces + pieces).astype(np.int32)))
             pieces += int(words.pieces[-1]) + 1 if len(words.pieces) else 0
             size += sum(map(len, whole))
-            if size >= shard_bytes:
-                yield found()
+            if size >= CHUNK_BYTES:
+                yield from counts()
                 size = 0
-        if held and size:
-            yield found()
-
-    # Neighbouring partitions are merged without a shuffle, so that small files do not make small shards.
-    slots = texts.coalesce(max(math.ceil(total / shard_bytes), 1)).mapInArrow(mined, "slot bigint")
-    bits = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")
-    )
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    found = bits.toArrow()
+        if held:
+            yield from counts()
+
+    local = texts.mapInArrow(mined, "shard int, key bigint, n int").groupBy("shard", "key").agg(F.sum("n").alias("n"))
+    slots = local.where(F.col("n") >= -(-min_count // SHARDS)).select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).alias("slot"))
+    bits = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+    bitmap, found = np.zeros(1 << (BITMAP_BITS - 6), np.int64), bits.toArrow()
     bitmap[found["place"].to_numpy()] = found["bits"].to_numpy()
     return bitmap.view(np.uint8)
 
 
-def count_phrases(
-    docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST_PHRASE, shard_bytes: int = SHARD_BYTES
-) -> DataFrame:
+def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST_PHRASE) -> DataFrame:
     """Exact counts of every phrase of 1 to ``longest`` words that occurs ``min_count`` times in its language.
 
     Columns ``lang``, ``phrase`` (words joined by one space) and ``n``.  The
     empty phrase stands for the number of all words of the language.
+
+    Shards are mined for words and pairs, then for longer phrases made of such
+    pairs; the phrases that are frequent in any shard are counted over all texts.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = _lang_and_text(docs)
-    candidates = spark.sparkContext.broadcast(_candidate_bitmap(texts, min_count, longest, shard_bytes))
+    known = _candidates(texts, min_count, range(1, 3))
+    if longest > 2:
+        known = known | _candidates(texts, min_count, range(3, longest + 1), known)
+    candidates = spark.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
@@ -218,8 +230,7 @@ def count_phrases(
                 totals[langs[doc]] = totals.get(langs[doc], 0) + n
             phrases = PhraseKeys(words.keys, words.pieces)
             for size in range(1, longest + 1):
-                slot = _slots(phrases.found, BITMAP_BITS)
-                listed = (candidates.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                listed = _listed(candidates.value, phrases.found)
                 keys, first, counts = np.unique(phrases.found[listed], return_index=True, return_counts=True)
                 at = phrases.at[listed][first]
                 for key, word, n in zip(keys.tolist(), at.tolist(), counts.tolist(), strict=True):
@@ -244,11 +255,7 @@ def _words(start: Column | int, size: Column | int) -> Column:
 
 
 def collocations(
-    docs: DataFrame,
-    min_count: int = MIN_COUNT,
-    longest: int = LONGEST_PHRASE,
-    top: int = TOP_PHRASES,
-    shard_bytes: int = SHARD_BYTES,
+    docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST_PHRASE, top: int = TOP_PHRASES
 ) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
@@ -261,10 +268,9 @@ def collocations(
 
     Null and empty texts have no words, a null ``lang`` is ``und``, repeated
     rows count each time, other columns are ignored, and an empty table gives
-    no rows.  Once the text exceeds ``min_count`` shards, mining by shard no
-    longer rules phrases out, and the exact count shuffles all of them.
+    no rows.
     """
-    counts = count_phrases(docs, min_count, longest, shard_bytes)
+    counts = count_phrases(docs, min_count, longest)
     found = counts.where(F.instr("phrase", " ") > 0).select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     totals = counts.where("phrase = ''").select("lang", "n")
 

@@ -60,14 +60,16 @@ def brute_collocations(texts, langs, min_count, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_bytes", [500, 1 << 26])
-def test_collocations_equal_brute_force(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("chunk_bytes, shards", [(500, 4), (1 << 26, 1)])
+def test_collocations_equal_brute_force(spark, monkeypatch, chunk_bytes, shards):
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(collocations, "SHARDS", shards)
     monkeypatch.setattr(collocations, "SLICE_ROWS", 7)
     monkeypatch.setattr(collocations, "WINDOW_BYTES", 64)
     texts = invented_texts()
     langs = [("de", "fr", None)[i % 3] for i in range(len(texts))]
     docs = rows(spark, texts, langs).repartition(4)
-    found = collocations.collocations(docs, min_count=9, top=50, shard_bytes=shard_bytes)
+    found = collocations.collocations(docs, min_count=9, top=50)
     assert sorted(map(tuple, found.collect())) == brute_collocations(texts, langs, 9, 50)
 
 
