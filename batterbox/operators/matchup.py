@@ -116,17 +116,22 @@ def point_in_time_matchup_features(pa: DataFrame, rows: DataFrame | None = None)
         *PAIR, "game_date",
         *[F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint").alias(c) for c in counters],
     ).dropDuplicates([*PAIR, "game_date"])
+    return attach_counted_features(rows, before.repartition(*PAIR, "game_date"), [*PAIR, "game_date"])
+
+
+def attach_counted_features(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each row the head-to-head stats of its ``keys`` from their counts; zeros where there are none."""
     pa_col = F.col("pa")
-    feats = before.select(
-        *PAIR, "game_date",
+    feats = counts.select(
+        *keys,
         *[
             F.when(pa_col > 0, F.col(f"n_{code}") / pa_col).otherwise(F.lit(0.0)).alias(f"h2h_{stat}")
             for stat, code in MATCHUP_RATE_STATS.items()
         ],
         pa_col.alias("h2h_pa"),
         F.when(pa_col > 0, (F.col("woba_milli") / F.lit(1e3)) / pa_col).otherwise(F.lit(0.0)).alias("h2h_woba"),
-    ).repartition(*PAIR, "game_date")
-    joined = rows.join(feats, [*PAIR, "game_date"], "left")
+    )
+    joined = rows.join(feats, keys, "left")
     fills = [
         F.coalesce(F.col(c), F.lit(0).cast("bigint") if c == "h2h_pa" else F.lit(0.0)).alias(c)
         for c in H2H_FEATURES

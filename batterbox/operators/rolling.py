@@ -47,7 +47,7 @@ FULL_STATS: tuple[str, ...] = (
 SHORT_STATS: tuple[str, ...] = ("pa", "r_1b", "r_2b", "r_3b", "r_hr", "r_bb", "r_so", "woba")
 
 # Counters of the daily rollup that windows add up.
-_COUNTERS: tuple[str, ...] = (
+COUNTERS: tuple[str, ...] = (
     "pa", *[f"n_{c}" for c in LABELS], "woba_milli", "ev_n", "pa_vs_l", "pa_vs_r",
     "woba_milli_vs_l", "woba_milli_vs_r",
 )
@@ -62,13 +62,15 @@ def daily_rollup(
     role: str = "batter",
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per player and day: PA count, outcome counts, weight sum, EV and platoon sums.
 
     Columns: ``<role>``, ``game_date``, ``pa``, ``n_<code>`` for the 14 codes,
     ``woba_milli`` (weights in integer thousandths), ``ev_sum``, ``ev_n``,
     ``ev_max``, and ``pa_vs_l``/``pa_vs_r``/``woba_milli_vs_l``/``woba_milli_vs_r``.
-    With ``start``/``end`` only PAs dated within them count.
+    With ``start``/``end`` only PAs dated within them count; ``extra_keys``
+    split the days further.
     """
     hand = F.col(OPPOSING_HAND[role])
     rows = pa
@@ -89,7 +91,7 @@ def daily_rollup(
         F.coalesce(F.sum(F.when(hand == "L", w)), F.lit(0)).cast("bigint").alias("woba_milli_vs_l"),
         F.coalesce(F.sum(F.when(hand == "R", w)), F.lit(0)).cast("bigint").alias("woba_milli_vs_r"),
     ]
-    return rows.groupBy(role, "game_date").agg(*aggs)
+    return rows.groupBy(role, "game_date", *extra_keys).agg(*aggs)
 
 
 def player_daily_rollup(pa: DataFrame, role: str = "batter") -> DataFrame:
@@ -133,7 +135,7 @@ def _counters_for(stats: Iterable[str]) -> list[str]:
             need |= {"pa_vs_l", "pa_vs_r", "woba_milli_vs_l", "woba_milli_vs_r"}
         elif stat.startswith("n_"):
             need.add(stat)
-    return [c for c in _COUNTERS if c in need]
+    return [c for c in COUNTERS if c in need]
 
 
 def _needs_ev(stats: Iterable[str]) -> bool:
@@ -329,7 +331,7 @@ def rolling_series_arrays(
     )
 
 
-def _needed(stats: Iterable[str]) -> list[str]:
+def needed_stats(stats: Iterable[str]) -> list[str]:
     """Player-day stats needed to serve ``stats`` (platoon stats need both sides)."""
     need: list[str] = []
     for stat in stats:
@@ -360,7 +362,7 @@ def player_day_features(
     rows = daily
     if probe_keys is not None:
         rows = rows.unionByName(_zero_rows(probe_keys, daily, role))
-    needed = {n_days: _needed(stats) for n_days, stats in windows.items()}
+    needed = {n_days: needed_stats(stats) for n_days, stats in windows.items()}
     sums = window_sums(rows, role, needed)
     out_cols = []
     for n_days, names in needed.items():
@@ -403,6 +405,11 @@ def attach_rolling_features(
     keys = probes.select(role, "game_date").distinct()
     feats = player_day_features(daily, keys, role, windows, start).repartition(role, "game_date")
     joined = rows.join(feats, [role, "game_date"], "left")
+    return joined.select(*[F.col(c) for c in rows.columns], *served_stats(role, windows, prefix))
+
+
+def served_stats(role: str, windows: Mapping[int, tuple[str, ...]], prefix: str) -> list[Column]:
+    """``<prefix><N>d_<stat>`` from joined player-day stats: 0 without history, platoon stats by the row's hand."""
     hand = OPPOSING_HAND[role]
     out_cols = []
     for n_days, stats in windows.items():
@@ -416,4 +423,4 @@ def attach_rolling_features(
                 value = f"`{src}{stat}`"
             zero = "CAST(0 AS BIGINT)" if stat in ("pa", "ppa") else "0D"
             out_cols.append(F.expr(f"coalesce({value}, {zero})").alias(f"{prefix}{n_days}d_{stat}"))
-    return joined.select(*[F.col(c) for c in rows.columns], *out_cols)
+    return out_cols

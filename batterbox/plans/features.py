@@ -126,8 +126,9 @@ def feature_matrix(
     point_in_time: bool = False,
     keep_all_pairs: bool = False,
     park_missing: str | int = "raise",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``pa_id``, the features of ``groups`` in model order, and the 0-13 ``label``.
+    """``pa_id``, the columns of ``keep``, the features of ``groups`` in model order, and the 0-13 ``label``.
 
     Rows dated before ``start + warmup_days`` are dropped after the features
     are computed.  ``point_in_time=True`` gives leakage-free head-to-head
@@ -141,4 +142,4 @@ def feature_matrix(
         rows_are_history=True,
     )
     kept = feats.filter(F.col("game_date") >= F.lit(start_d + dt.timedelta(days=warmup_days)))
-    return kept.select("pa_id", *feature_columns(groups), label_index("events").alias("label"))
+    return kept.select("pa_id", *keep, *feature_columns(groups), label_index("events").alias("label"))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batterbox.operators import matchup as mu
 from batterbox.operators import rolling
+from batterbox.operators.landings import table_changes
 from batterbox.plans.common import TRAIN_END, TRAIN_START, plate_appearances
 from batterbox.schema import PA_SCHEMA, RAW_PITCH_SCHEMA
 from batterbox.session import materialize, work_dir
+from batterbox.sources import change_sets
+from batterbox.sources.extracts import NEWEST_FIRST, landed_partition_summary, plate_appearances_from_extracts
 from batterbox.sources.extracts import land_raw_partitions as land
-from batterbox.sources.extracts import landed_partition_summary, read_csv_by_header, write_csv
+from batterbox.sources.extracts import read_csv_by_header, write_csv
 from batterbox.sources.feature_state import load_feature_state, save_feature_state
 from batterbox.sources.tables import read_pitches, read_requests
 
@@ -86,3 +91,20 @@ def feature_state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     if diff.limit(1).count():
         raise AssertionError("scores from the reloaded state differ from the in-memory state")
     return after.select("request_id", *cols)
+
+
+def pa_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of the PA table, landing day by landing day, from a table stored as snapshot and change sets."""
+    path = work_dir(spark, "pa_change_sets")
+    change_sets.add_changes(spark, path, table_changes(read_pitches(spark, data_dir)))
+    change_sets.fold(spark, path)
+    return change_sets.read_changes(spark, path)
+
+
+def prepare_raw_extracts(spark: SparkSession, folder: str, seasons: Iterable[int], teams: Iterable[str]) -> DataFrame:
+    """Downloaded season/team files to the PA table, written newest first and read back."""
+    out = work_dir(spark, "pa_from_extracts")
+    newest = [F.desc(c) for c in NEWEST_FIRST]
+    pa = plate_appearances_from_extracts(spark, folder, seasons, teams)
+    pa.repartitionByRange(*newest).sortWithinPartitions(*newest).write.parquet(out)
+    return spark.read.schema(PA_SCHEMA).parquet(out)
