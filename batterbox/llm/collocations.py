@@ -21,7 +21,7 @@ MIN_COUNT = 100
 TOP_PHRASES = 2000
 UNKNOWN = "und"
 #: Parts of the corpus mined on their own. More of them lower the support each one needs.
-SHARDS = 10
+SHARDS = 4
 #: Text whose phrases a task counts before it hands the counts on.
 CHUNK_BYTES = 32 << 20
 #: Candidates are remembered by this many bits of their hash, in a bitmap of fixed size.
