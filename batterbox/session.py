@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -101,6 +102,16 @@ def digest_of_files(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:24]
 
 
+def digest_of_code(*parts: str) -> str:
+    """A hash of this package's source: its top-level modules and the subpackages named in ``parts``."""
+    root = Path(__file__).parent
+    files = [*root.glob("*.py"), *(file for part in parts for file in (root / part).rglob("*.py"))]
+    whole = hashlib.sha256()
+    for file in sorted(files):
+        whole.update(str(file.relative_to(root)).encode() + b"\0" + file.read_bytes())
+    return whole.hexdigest()[:24]
+
+
 def visible_files(spark: SparkSession, path: str) -> list[str]:
     """The data files at ``path``: itself, or a folder's direct files; none if it does not exist."""
     fs, jpath = _fs(spark, path)
