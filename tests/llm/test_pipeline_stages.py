@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from batterbox.llm import containment, hilbert, quality, secrets, simhash, warc
@@ -100,14 +102,13 @@ def test_archives_may_be_split_differently_in_each_reading(spark, monkeypatch, f
         found = {r.page_id: r.payload_digest for r in warc.page_records(pages.coalesce(2)).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    import hashlib
-
     assert found == {r.page_id: hashlib.sha256(r.html.encode()).hexdigest() for r in pages.collect()}
 
 
 def test_sources_with_a_common_prefix_lie_apart(spark):
     docs = table(spark, [(i % 8, "same") for i in range(400)])
-    found = hilbert.hilbert_shards(docs, shards=8, dimensions=("source",)).groupBy("shard").agg({"doc_id": "min", "*": "count"}).collect()
-    assert sorted(tuple(r)[1:] for r in found) == sorted((i, 50) for i in range(8)) or sorted(tuple(r)[1:] for r in found) == sorted((50, i) for i in range(8))
+    shards = hilbert.hilbert_shards(docs, shards=8, dimensions=("source",)).groupBy("shard")
+    found = shards.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [(i, i, 50) for i in range(8)]
     rows = hilbert.hilbert_shards(docs, shards=8).toPandas()
     assert rows["size"].eq(4 + hilbert.ROW_OVERHEAD_BYTES).all() and rows["text_crc32"].nunique() == 1
