@@ -51,18 +51,34 @@ def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
     return (int(lists[-1].rsplit("/", 1)[-1]), json.loads(first_line(spark, lists[-1]))) if lists else (0, {})
 
 
-def _replace_years(spark: SparkSession, path: str, rows: DataFrame, years: Iterable[int | None] | None = None) -> None:
-    """Make ``rows`` the contents of ``years`` (of the whole table without them), in one step."""
+def replace_years(spark: SparkSession, path: str, rows: DataFrame, years: Iterable[int | None] | None = None) -> None:
+    """Make ``rows``, which have a ``game_year``, the contents of ``years`` (of the whole table without them), in one step."""
     number, current = _current(spark, path)
     version = f"version={uuid.uuid4().hex[:12]}"
-    ordered = rows.select(*STORE_COLUMNS).sortWithinPartitions("game_year", "game_date", "batter")
-    ordered.write.partitionBy("game_year").parquet(f"{path}/{version}")
+    rows.write.partitionBy("game_year").parquet(f"{path}/{version}")
     replaced = current if years is None else set(map(_year_folder, years))
     following = {year: folder for year, folder in current.items() if year not in replaced}
     following.update(dict.fromkeys(subfolders(spark, f"{path}/{version}"), version))
     publish_text_file(spark, f"{path}/_current/{number + 1:010d}", json.dumps(following))
 
 
+def read_years(
+    spark: SparkSession, path: str, schema: T.StructType, years: Iterable[int | None] | None = None
+) -> DataFrame:
+    """The table's rows with the columns of ``schema``; of ``years`` if given."""
+    _, current = _current(spark, path)
+    wanted = current if years is None else set(map(_year_folder, years))
+    folders = [f"{path}/{version}/{year}" for year, version in sorted(current.items()) if year in wanted]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def _replace_pa_years(spark: SparkSession, path: str, rows: DataFrame, years: Iterable[int | None] | None = None) -> None:
+    ordered = rows.select(*STORE_COLUMNS).sortWithinPartitions("game_year", "game_date", "batter")
+    replace_years(spark, path, ordered, years)
+
+
 def read_versions(spark: SparkSession, path: str, years: Iterable[int | None] | None = None) -> DataFrame:
     """The winning version of every pitch key that was merged, PA or not; of ``years`` if given.
 
@@ -70,12 +86,7 @@ def read_versions(spark: SparkSession, path: str, years: Iterable[int | None] |
     ``fetched_at``.  It stays in the table so that an older version that is
     merged later cannot bring a removed PA back.
     """
-    _, current = _current(spark, path)
-    wanted = current if years is None else set(map(_year_folder, years))
-    folders = [f"{path}/{version}/{year}" for year, version in sorted(current.items()) if year in wanted]
-    if not folders:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(*folders).select(*STORE_COLUMNS)
+    return read_years(spark, path, STORE_SCHEMA, years)
 
 
 def read_pa_table(spark: SparkSession, path: str) -> DataFrame:
@@ -84,7 +95,7 @@ def read_pa_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_pa_table(df: DataFrame, path: str) -> None:
     """Make PA rows (with ``fetched_at``) the whole contents of the table at ``path``."""
-    _replace_years(df.sparkSession, path, df)
+    _replace_pa_years(df.sparkSession, path, df)
 
 
 def landed_candidates(pitches: DataFrame) -> DataFrame:
@@ -131,7 +142,7 @@ def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) ->
     winner = F.max_by(F.struct(*[c for c in STORE_COLUMNS if c not in PITCH_KEY]),
                       F.struct("fetched_at", "_prio"))
     merged = both.groupBy(*PITCH_KEY).agg(winner.alias("_w")).select(*PITCH_KEY, "_w.*")
-    _replace_years(spark, path, merged, years)
+    _replace_pa_years(spark, path, merged, years)
     remove_own_path(spark, staging)
 
 
@@ -143,7 +154,7 @@ def rebuild_partitions(spark: SparkSession, path: str, pitches: DataFrame, years
     to one year.  Other partitions are not touched; a rerun gives the same table.
     """
     years = sorted(set(int(y) for y in years))
-    _replace_years(spark, path, landed_candidates(pitches.filter(F.col("game_year").isin(years))), years)
+    _replace_pa_years(spark, path, landed_candidates(pitches.filter(F.col("game_year").isin(years))), years)
 
 
 def pa_table_rows(spark: SparkSession, path: str) -> DataFrame:
