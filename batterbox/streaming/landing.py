@@ -9,17 +9,15 @@ Streaming; each micro-batch is applied in ``foreachBatch``:
 2. the batch is merged into the stored PA table (latest ``fetched_at`` wins,
    a key whose latest version no longer qualifies is removed; a replay
    changes nothing);
-3. additive rollups (every column a sum) append per-group deltas, new minus
-   old contribution, computed from the change record alone, so a batch costs
-   its own size; rollups with a maximum recompute the recorded groups from
-   the PA table, reading only row groups of the dates involved, and append them
-   to an update log.
+3. rollups append per-group deltas, new minus old contribution, computed from
+   the change record alone, so a batch costs its own size.  A maximum cannot be
+   taken back from a running maximum, so such a rollup counts its PAs by value:
+   the maximum is the highest value whose count is still above zero.
 
 Progress lives in the stream checkpoint, so a stopped job restarts with the
 next unprocessed files; every step is idempotent for a replayed batch, so
-nothing is lost or counted twice.  An additive rollup reads as the sum of its
-deltas, any other as the latest update of each group.  Rows are never dropped
-for lateness: versions are ordered by ``fetched_at``, not by arrival.
+nothing is lost or counted twice.  A rollup reads as the sum of its deltas.
+Rows are never dropped for lateness: versions are ordered by ``fetched_at``, not by arrival.
 """
 
 from __future__ import annotations
@@ -44,24 +42,13 @@ from batterbox.sources.pa_store import (
 )
 
 
-def daily_rollup_of(pa: DataFrame) -> DataFrame:
-    """Per batter and day: PAs, weight sum, and count and maximum of measured exit velocity."""
-    return pa.groupBy("batter", "game_date").agg(
-        F.count(F.lit(1)).alias("pa"),
-        (F.sum(woba_weight_milli("events")).cast("bigint") / F.lit(1e3)).alias("woba_sum"),
-        F.count("launch_speed").alias("ev_n"),
-        F.max("launch_speed").alias("ev_max"),
-    )
-
-
-def matchup_counts_of(pa: DataFrame) -> DataFrame:
-    """Per batter-pitcher pair: PAs, counts of the five rate outcomes, weight sum."""
-    ev = F.col("events")
-    return pa.groupBy("batter", "pitcher").agg(
-        F.count(F.lit(1)).alias("pa"),
-        *[F.count_if(ev == code).alias(f"n_{code}") for code in MATCHUP_RATE_STATS.values()],
-        (F.sum(woba_weight_milli("events")).cast("bigint") / F.lit(1e3)).alias("woba_sum"),
-    )
+def daily_rollup_terms(prefix: str) -> dict:
+    """One PA's contribution to its batter's day, from ``<prefix>`` columns."""
+    return {
+        "pa": F.lit(1).cast("bigint"),
+        "woba_milli": woba_weight_milli(F.col(f"{prefix}events")).cast("bigint"),
+        "ev_n": F.col(f"{prefix}launch_speed").isNotNull().cast("bigint"),
+    }
 
 
 def matchup_count_terms(prefix: str) -> dict:
@@ -76,23 +63,27 @@ def matchup_count_terms(prefix: str) -> dict:
 
 @dataclass(frozen=True)
 class Rollup:
-    """A rollup maintained from the PA table: its group key and how it is updated.
+    """A rollup of the PA table: its group key and one PA's additive contribution.
 
-    ``aggregate`` recomputes groups from PA rows; ``terms``, when set, gives one
-    PA's additive contribution, so the rollup is kept as summed deltas.
+    ``maximum`` names a column to add and the value whose maximum it holds.
     """
 
     keys: tuple[str, ...]
-    aggregate: Callable[[DataFrame], DataFrame]
-    terms: Callable[[str], dict] | None = None
+    terms: Callable[[str], dict]
+    maximum: tuple[str, str] | None = None
+
+    @property
+    def counted_by(self) -> tuple[str, ...]:
+        """Columns that deltas are kept by: the key, and the value whose maximum is asked for."""
+        return self.keys if self.maximum is None else (*self.keys, self.maximum[1])
 
 
 ROLLUPS: dict[str, Rollup] = {
-    "player_daily": Rollup(("batter", "game_date"), daily_rollup_of),
-    "matchup_counts": Rollup(("batter", "pitcher"), matchup_counts_of, matchup_count_terms),
+    "player_daily": Rollup(("batter", "game_date"), daily_rollup_terms, ("ev_max", "launch_speed")),
+    "matchup_counts": Rollup(("batter", "pitcher"), matchup_count_terms),
 }
 
-_VERSION_COLS = ("batter", "pitcher", "game_date", "events", "fetched_at")
+_VERSION_COLS = ("batter", "pitcher", "game_date", "events", "launch_speed", "fetched_at")
 
 
 def _paths(state_dir: str) -> dict[str, str]:
@@ -120,27 +111,18 @@ def _changes(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     return joined.filter(F.col("old_fetched_at").isNull() | (F.col("new_fetched_at") > F.col("old_fetched_at")))
 
 
-def _groups_of_changes(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    def side(prefix: str) -> DataFrame:
-        cols = [F.col(f"{prefix}{k}").alias(k) for k in keys]
-        present = F.col(f"{prefix}events").isNotNull()
-        return changes.filter(present).select(*cols)
-
-    return side("old_").union(side("new_")).distinct()
-
-
 def _deltas(changes: DataFrame, rollup: Rollup) -> DataFrame:
     """Per group: the new versions' contributions minus the old versions'."""
     def side(prefix: str, sign: int) -> DataFrame:
         rows = changes.filter(F.col(f"{prefix}events").isNotNull())
         return rows.select(
-            *[F.col(f"{prefix}{k}").alias(k) for k in rollup.keys],
+            *[F.col(f"{prefix}{k}").alias(k) for k in rollup.counted_by],
             *[(col * sign).alias(name) for name, col in rollup.terms(prefix).items()],
         )
 
     both = side("old_", -1).unionByName(side("new_", 1))
     names = list(rollup.terms("new_"))
-    return both.groupBy(*rollup.keys).agg(*[F.sum(n).alias(n) for n in names])
+    return both.groupBy(*rollup.counted_by).agg(*[F.sum(n).alias(n) for n in names])
 
 
 def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int,
@@ -157,20 +139,8 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
         return
     changes = spark.read.parquet(record)
     for name in rollups:
-        rollup = ROLLUPS[name]
         target = f"{paths['updates']}/{name}/batch_id={batch_id}"
-        if rollup.terms is not None:
-            _deltas(changes, rollup).write.mode("overwrite").parquet(target)
-            continue
-        groups = _groups_of_changes(changes, rollup.keys)
-        rows = read_pa_table(spark, paths["table"]).select(*PA_COLUMNS)
-        if "game_date" in rollup.keys:
-            # The dates a batch touches are few; as stored files are sorted by
-            # date, a filter on them lets Parquet skip the other row groups.
-            dates = [r[0] for r in groups.select("game_date").distinct().collect()]
-            rows = rows.filter(F.col("game_date").isin(dates))
-        current = rollup.aggregate(rows.join(groups, list(rollup.keys), "left_semi"))
-        groups.join(current, list(rollup.keys), "left").write.mode("overwrite").parquet(target)
+        _deltas(changes, ROLLUPS[name]).write.mode("overwrite").parquet(target)
 
 
 def run_landing_stream(spark: SparkSession, landing: str, state_dir: str, rollups: Sequence[str] = (),
@@ -201,20 +171,15 @@ def streamed_plate_appearances(spark: SparkSession, state_dir: str) -> DataFrame
 
 
 def streamed_rollup(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """The rollup's current rows, groups without PAs dropped.
-
-    An additive rollup is the sum of its deltas; any other is the latest
-    update of each group.
-    """
+    """The rollup's current rows, summed from its deltas; groups without PAs are dropped."""
     rollup = ROLLUPS[name]
     log = spark.read.parquet(f"{_paths(state_dir)['updates']}/{name}")
-    if rollup.terms is not None:
-        names = list(rollup.terms(""))
-        sums = log.groupBy(*rollup.keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
-        return sums.filter(F.col("pa") > 0).select(
-            *rollup.keys, *[n for n in names if n != "woba_milli"],
-            (F.col("woba_milli") / F.lit(1e3)).alias("woba_sum"),
-        )
-    values = [c for c in log.columns if c not in (*rollup.keys, "batch_id")]
-    latest = log.groupBy(*rollup.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*rollup.keys, "_v.*").filter(F.col("pa") > 0)
+    names = list(rollup.terms(""))
+    sums = log.groupBy(*rollup.counted_by).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+    out = [(F.col(n) / F.lit(1e3)).alias("woba_sum") if n == "woba_milli" else F.col(n) for n in names]
+    if rollup.maximum is not None:
+        column, value = rollup.maximum
+        highest = F.max(F.when(F.col("pa") > 0, F.col(value))).alias(column)
+        sums = sums.groupBy(*rollup.keys).agg(*[F.sum(n).alias(n) for n in names], highest)
+        out.append(F.col(column))
+    return sums.filter(F.col("pa") > 0).select(*rollup.keys, *out)

@@ -108,6 +108,29 @@ def test_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     assert events() == {1: "d", 2: "w", 3: "w"}
 
 
+def test_layers_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    pa_store.ensure_pa_table(spark, path)
+    for i, (game, event) in enumerate([(1, "single"), (2, "walk"), (1, None), (3, "walk"), (2, "double")]):
+        landed = {"game_pk": game, "events": event, "fetched_at": T0 + dt.timedelta(days=i)}
+        pa_store.merge_plate_appearances(spark, path, raw_frame(spark, [landed]))
+    layers = [len(one) for one in pa_store._layers_of(spark, path, None).values()]
+    before = sorted(pa_store.read_versions(spark, path).collect(), key=str)
+    assert layers == [5] and {(r.game_pk, r.events) for r in before} == {(1, None), (2, "d"), (3, "w")}
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pa_store, "publish_text_file", stop)
+        with pytest.raises(OSError, match="stopped"):
+            pa_store.fold_layers(spark, path, 2)
+    assert sorted(pa_store.read_versions(spark, path).collect(), key=str) == before
+    pa_store.fold_layers(spark, path, 2)
+    assert [len(one) for one in pa_store._layers_of(spark, path, None).values()] == [1]
+    assert sorted(pa_store.read_versions(spark, path).collect(), key=str) == before
+
+
 def test_landing_layout(spark, tmp_path):
     rows = raw_frame(spark, [
         {"season": 2021, "team": "HER", "game_pk": i, "game_date": f"2021-05-{(i % 9) + 1:02d}"} for i in range(20)

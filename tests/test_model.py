@@ -181,6 +181,22 @@ def test_requests_get_features_and_probabilities(spark, mid_dir):
     assert features.count() == wanted
 
 
+def test_batters_are_ranked_for_each_request(spark, small_dir):
+    from batterbox.codes import LABELS, WOBA_WEIGHTS
+    from batterbox.plans import model_jobs
+
+    ranked = model_jobs.rank_batters_for_situation(spark, small_dir).toPandas()
+    alone = model_jobs.predict_matchup_requests(spark, small_dir).toPandas().drop_duplicates("request_id").set_index("request_id")
+    assert not ranked.duplicated(["request_id", "batter"]).any() and len(ranked) > len(alone)
+    named = ranked[ranked["is_named"]].set_index("request_id")
+    assert named.index.is_unique and set(named.index) == set(alone.index)
+    weights = np.array([WOBA_WEIGHTS.get(code, 0.0) for code in LABELS])
+    expected = np.stack(alone.loc[named.index, "probabilities"].to_numpy()) @ weights
+    assert np.allclose(named["exp_woba"], expected)
+    places = ranked.groupby("request_id")["exp_woba"].rank(method="min", ascending=False)
+    assert (places == ranked["place"]).all()
+
+
 def test_leakage_free_matrix_job(spark, mid_dir):
     from batterbox.operators.matchup import H2H_FEATURES
     from batterbox.plans import jobs

@@ -53,6 +53,18 @@ def test_replayed_batches_change_nothing(spark):
     assert pairs == {(1, 10): (3, 0, 1, 0, 1, 0, 1.963)}
 
 
+def test_a_maximum_can_be_taken_back(spark):
+    state_dir = work_dir(spark, "maximum")
+    hit = {"game_pk": 1, "events": "single", "launch_speed": 110.0, "fetched_at": T0}
+    other = {"game_pk": 2, "events": "single", "launch_speed": 95.5, "fetched_at": T0}
+    apply_batch(spark, state_dir, raw_frame(spark, [hit, other]), 0, ROLLUPS)
+    assert [r[5] for r in streamed_rollup(spark, state_dir, "player_daily").collect()] == [110.0]
+    apply_batch(spark, state_dir, raw_frame(spark, [hit | {"launch_speed": 80.0, "fetched_at": T1}]), 1, ROLLUPS)
+    assert [r[5] for r in streamed_rollup(spark, state_dir, "player_daily").collect()] == [95.5]
+    apply_batch(spark, state_dir, raw_frame(spark, [other | {"launch_speed": None, "fetched_at": T2}]), 2, ROLLUPS)
+    assert [tuple(r)[2:] for r in streamed_rollup(spark, state_dir, "player_daily").collect()] == [(2, 1.784, 1, 80.0)]
+
+
 def test_stream_restart_continues_with_new_files(spark, tmp_path):
     first, second = _batches(spark)
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
