@@ -26,8 +26,8 @@ SHARDS = 4
 CHUNK_BYTES = 32 << 20
 #: Candidates are remembered by this many bits of their hash, in a bitmap of fixed size.
 BITMAP_BITS = 27
-#: Phrases whose counts and texts a task holds before it hands them on.
-HELD_PHRASES = 200_000
+#: Text whose candidates a task counts, with their words, before it hands the counts on.
+COUNTED_BYTES = 16 << 20
 #: Rows and bytes of text turned into words at a time.
 SLICE_ROWS = 500
 WINDOW_BYTES = 1 << 18
@@ -156,6 +156,20 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[str], list[bytes]]]:
+    """Languages and whole texts, gathered until they hold ``size`` bytes."""
+    langs, texts, held = [], [], 0
+    for some_langs, some in _slices(batches):
+        langs += some_langs
+        texts += some
+        held += sum(map(len, some))
+        if held >= size:
+            yield langs, texts
+            langs, texts, held = [], [], 0
+    if langs:
+        yield langs, texts
+
+
 def _candidates(texts: DataFrame, min_count: int, sizes: range, pairs: np.ndarray | None = None) -> np.ndarray:
     """A bitmap with every phrase of ``sizes`` words that is frequent in some shard.
 
@@ -213,37 +227,25 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     candidates = spark.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        totals: dict[str, int] = {}
-
-        def handed_on() -> pa.RecordBatch:
-            rows = [*held.values(), *([lang, b"", n] for lang, n in totals.items())]
-            held.clear()
-            totals.clear()
-            langs, phrases, counts = zip(*rows, strict=True)
+        def rows(langs: list[str], phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
             arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())]
             return pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n"])
 
-        for langs, whole in _slices(batches):
+        for langs, whole in _chunks(batches, COUNTED_BYTES):
             words = split_words(whole, langs)
-            for doc, n in enumerate(np.bincount(words.docs, minlength=len(langs)).tolist()):
-                totals[langs[doc]] = totals.get(langs[doc], 0) + n
+            totals = dict.fromkeys(langs, 0)
+            for lang, n in zip(langs, np.bincount(words.docs, minlength=len(langs)).tolist(), strict=True):
+                totals[lang] += n
+            yield rows(list(totals), [b""] * len(totals), list(totals.values()))
             phrases = PhraseKeys(words.keys, words.pieces)
             for size in range(1, longest + 1):
                 listed = _listed(candidates.value, phrases.found)
-                keys, first, counts = np.unique(phrases.found[listed], return_index=True, return_counts=True)
+                _, first, counts = np.unique(phrases.found[listed], return_index=True, return_counts=True)
                 at = phrases.at[listed][first]
-                for key, word, n in zip(keys.tolist(), at.tolist(), counts.tolist(), strict=True):
-                    if key in held:
-                        held[key][2] += n
-                    else:
-                        text = words.data[words.starts[word] : words.ends[word + size - 1]]
-                        held[key] = [langs[words.docs[word]], b" ".join(text.split()), n]
+                spans = zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist(), strict=True)
+                texts_found = [b" ".join(words.data[start:end].split()) for start, end in spans]
+                yield rows([langs[doc] for doc in words.docs[at].tolist()], texts_found, counts.tolist())
                 phrases.extend(listed)
-            if len(held) > HELD_PHRASES:
-                yield handed_on()
-        if totals:
-            yield handed_on()
 
     counts = texts.mapInArrow(counted, "lang string, phrase binary, n bigint")
     counts = counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
