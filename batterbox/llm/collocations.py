@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ TOP_PHRASES = 2000
 UNKNOWN = "und"
 #: Parts of the corpus mined on their own. More of them lower the support each one needs.
 SHARDS = 4
-#: Text whose phrases a task counts before it hands the counts on.
-CHUNK_BYTES = 32 << 20
+#: Text whose phrases a task counts at a time.
+CHUNK_BYTES = 8 << 20
 #: Candidates are remembered by this many bits of their hash, in a bitmap of fixed size.
 BITMAP_BITS = 27
-#: Text whose candidates a task counts, with their words, before it hands the counts on.
-COUNTED_BYTES = 16 << 20
+#: Phrases whose counts and texts a task holds before it hands them on.
+HELD_PHRASES = 500_000
 #: Rows and bytes of text turned into words at a time.
 SLICE_ROWS = 500
 WINDOW_BYTES = 1 << 18
@@ -227,25 +228,37 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     candidates = spark.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(langs: list[str], phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
-            arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())]
-            return pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n"])
+        held: dict[int, list] = {}
+        totals: dict[str, int] = {}
+
+        def handed_on() -> Iterator[pa.RecordBatch]:
+            rows = chain(held.values(), ([lang, b"", n] for lang, n in totals.items()))
+            while part := list(islice(rows, 50_000)):
+                langs, phrases, counts = zip(*part, strict=True)
+                arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())]
+                yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n"])
+            held.clear()
+            totals.clear()
 
-        for langs, whole in _chunks(batches, COUNTED_BYTES):
+        for langs, whole in _chunks(batches, CHUNK_BYTES):
             words = split_words(whole, langs)
-            totals = dict.fromkeys(langs, 0)
             for lang, n in zip(langs, np.bincount(words.docs, minlength=len(langs)).tolist(), strict=True):
-                totals[lang] += n
-            yield rows(list(totals), [b""] * len(totals), list(totals.values()))
+                totals[lang] = totals.get(lang, 0) + n
             phrases = PhraseKeys(words.keys, words.pieces)
             for size in range(1, longest + 1):
                 listed = _listed(candidates.value, phrases.found)
-                _, first, counts = np.unique(phrases.found[listed], return_index=True, return_counts=True)
+                keys, first, counts = np.unique(phrases.found[listed], return_index=True, return_counts=True)
                 at = phrases.at[listed][first]
-                spans = zip(words.starts[at].tolist(), words.ends[at + size - 1].tolist(), strict=True)
-                texts_found = [b" ".join(words.data[start:end].split()) for start, end in spans]
-                yield rows([langs[doc] for doc in words.docs[at].tolist()], texts_found, counts.tolist())
+                for key, word, n in zip(keys.tolist(), at.tolist(), counts.tolist(), strict=True):
+                    if key in held:
+                        held[key][2] += n
+                    else:
+                        text = words.data[words.starts[word] : words.ends[word + size - 1]]
+                        held[key] = [langs[words.docs[word]], b" ".join(text.split()), n]
                 phrases.extend(listed)
+            if len(held) > HELD_PHRASES:
+                yield from handed_on()
+        yield from handed_on()
 
     counts = texts.mapInArrow(counted, "lang string, phrase binary, n bigint")
     counts = counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
