@@ -144,6 +144,15 @@ def test_model_does_not_depend_on_file_splits(spark):
     assert np.allclose(losses[0], losses[1], rtol=1e-6)
 
 
+def test_rows_are_dealt_to_workers_once(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "pa_id")
+    with tr.dealt_to_workers(rows, 7, seed=1) as dealt:
+        assert dealt.rdd.getNumPartitions() == 7 and dealt.count() == 1000
+        assert "Exchange" not in dealt.sortWithinPartitions("pa_id")._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert not dealt.storageLevel.useDisk
+    assert tr.worker_count(1_000) == tr.FEWEST_WORKERS and tr.worker_count(10 * tr.ROWS_PER_WORKER + 1) == 11
+
+
 def test_scoring_jobs_share_the_trained_model(spark, mid_dir):
     from batterbox.plans import model_jobs
 
