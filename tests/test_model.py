@@ -206,6 +206,29 @@ def test_batters_are_ranked_for_each_request(spark, small_dir):
     assert (places == ranked["place"]).all()
 
 
+def test_candidates_are_described_as_if_each_were_a_request(spark, small_dir):
+    from batterbox.plans import model_jobs
+    from batterbox.plans.features import feature_columns
+    from batterbox.sources.tables import read_requests
+
+    stages = model_jobs._fitted_stages(spark, small_dir)
+    requests = read_requests(spark, small_dir).dropDuplicates(["request_id"]).orderBy("request_id").limit(30)
+    # Made-up candidates: everyone for everyone, some with an unknown side.
+    others = requests.select(F.col("batter").alias("_other")).distinct().orderBy("_other").limit(5)
+    side = F.when(F.col("_other") % 3 == 0, F.lit(None)).when(F.col("_other") % 3 == 1, "L").otherwise("R")
+    rows = requests.crossJoin(others).withColumns({"batter": F.col("_other"), "stand": side}).drop("_other").localCheckpoint()
+    keys = ("request_id", "batter")
+    wanted = tr.assemble_features(stages.transform(rows).withColumn("label", F.lit(0)), feature_columns(), keep=keys).toPandas()
+    narrow = rows.select(*keys, "stand", "pitcher", "game_date", "p_throws")
+    vectors = model_jobs._candidate_vectors(stages.stages, requests, narrow)
+    wide = [c for c in requests.columns if c not in narrow.columns]
+    assert not set(wide) & set(vectors.columns)
+    found = vectors.toPandas()
+    assert len(found) == len(wanted) == rows.count() > 50
+    one, other = (np.stack(t.sort_values(list(keys))["features"].to_numpy()) for t in (found, wanted))
+    assert np.array_equal(one, other, equal_nan=True)
+
+
 def test_leakage_free_matrix_job(spark, mid_dir):
     from batterbox.operators.matchup import H2H_FEATURES
     from batterbox.plans import jobs
