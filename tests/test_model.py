@@ -32,6 +32,18 @@ def test_gradients_match_finite_differences():
         nn.DROPOUT = nn_dropout
 
 
+def test_moments_of_unused_weights_do_not_linger_as_subnormal_numbers():
+    params = nn.init_params(3, seed=1, hidden=(6, 5), n_out=4)
+    learner = nn.Learner(nn.start_state(params, np.float32), {k: p.shape for k, p in params.items()})
+    rng = np.random.default_rng(0)
+    for step in range(1500):
+        x = rng.normal(size=(8, 3)).astype(np.float32)
+        x[:, 0] *= step < 20  # this input carries nothing from then on
+        learner.step(x, rng.integers(0, 4, 8), rng)
+    size = np.abs(learner.state)
+    assert not ((size > 0) & (size < np.finfo(np.float32).tiny)).any()
+
+
 def _toy(spark, n=3000, seed=3):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 4))
