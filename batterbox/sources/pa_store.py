@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,8 +153,23 @@ def batch_years(candidates: DataFrame) -> list[int | None]:
     return [r[0] for r in candidates.select("game_year").distinct().collect()]
 
 
+@contextmanager
+def staged_candidates(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """:func:`landed_candidates` of a batch, computed once and stored while in use."""
+    staging = work_dir(spark, "landed_candidates")
+    landed_candidates(batch).write.parquet(staging)
+    yield spark.read.schema(STORE_SCHEMA).parquet(staging)
+    remove_own_path(spark, staging)
+
+
 def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Upsert newly landed raw rows into the stored PA table at ``path``.
+    """Upsert newly landed raw rows into the stored PA table at ``path``; see :func:`merge_candidates`."""
+    with staged_candidates(spark, batch) as candidates:
+        merge_candidates(spark, path, candidates)
+
+
+def merge_candidates(spark: SparkSession, path: str, candidates: DataFrame) -> None:
+    """Upsert a batch's stored :func:`landed_candidates` into the PA table at ``path``.
 
     Per pitch key the version with the latest ``fetched_at`` wins; on a tie the
     stored row stays, so merging the same batch again changes nothing.  A key
@@ -162,16 +178,12 @@ def merge_plate_appearances(spark: SparkSession, path: str, batch: DataFrame) ->
     year: of the batch's years only keys and times are read, and only the
     versions that win are written.
     """
-    staging = work_dir(spark, "landed_candidates")
-    landed_candidates(batch).write.parquet(staging)
-    candidates = spark.read.schema(STORE_SCHEMA).parquet(staging)
     stored = read_versions(spark, path, batch_years(candidates)).select(*PITCH_KEY, F.struct("fetched_at").alias("_stored"))
     newer = F.col("_stored").isNull() | (F.struct("fetched_at") > F.col("_stored"))
     number, current = _current(spark, path)
     added = _write_layer(spark, path, _by_game_date(candidates.join(stored, list(PITCH_KEY), "left").where(newer)))
     if added:
         _publish(spark, path, number, current | {year: [*current.get(year, []), *layer] for year, layer in added.items()})
-    remove_own_path(spark, staging)
     fold_layers(spark, path)
 
 

@@ -33,12 +33,12 @@ from batterbox.functions import woba_weight_milli
 from batterbox.schema import PA_COLUMNS, PITCH_KEY, RAW_PITCH_SCHEMA
 from batterbox.session import path_exists, write_text_file
 from batterbox.sources.pa_store import (
-    ensure_pa_table,
-    landed_candidates,
-    merge_plate_appearances,
     batch_years,
+    ensure_pa_table,
+    merge_candidates,
     read_pa_table,
     read_versions,
+    staged_candidates,
 )
 
 
@@ -95,14 +95,13 @@ def _paths(state_dir: str) -> dict[str, str]:
     }
 
 
-def _changes(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Old (stored) and new (winning) version of each pitch key the batch changes.
+def _changes(spark: SparkSession, table: str, candidates: DataFrame) -> DataFrame:
+    """Old (stored) and new (winning) version of each pitch key that a batch's ``candidates`` change.
 
     ``old_*`` columns are null when the key is not stored, and all but
     ``old_fetched_at`` when its stored version is no PA; ``new_events`` is
     null when the winning version does not qualify as a PA.
     """
-    candidates = landed_candidates(batch)
     stored = read_versions(spark, table, batch_years(candidates))
     stored = stored.join(candidates.select(*PITCH_KEY), list(PITCH_KEY), "left_semi")
     joined = candidates.select(*PITCH_KEY, *[F.col(c).alias(f"new_{c}") for c in _VERSION_COLS]).join(
@@ -131,10 +130,11 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id:
     paths = _paths(state_dir)
     ensure_pa_table(spark, paths["table"])
     record = f"{paths['changes']}/batch_id={batch_id}"
-    if rollups and not path_exists(spark, f"{record}/_DONE"):
-        _changes(spark, paths["table"], batch).write.mode("overwrite").parquet(record)
-        write_text_file(spark, f"{record}/_DONE", "")
-    merge_plate_appearances(spark, paths["table"], batch)
+    with staged_candidates(spark, batch) as candidates:
+        if rollups and not path_exists(spark, f"{record}/_DONE"):
+            _changes(spark, paths["table"], candidates).write.mode("overwrite").parquet(record)
+            write_text_file(spark, f"{record}/_DONE", "")
+        merge_candidates(spark, paths["table"], candidates)
     if not rollups:
         return
     changes = spark.read.parquet(record)

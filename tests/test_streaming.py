@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from batterbox.session import work_dir
+from batterbox.sources import pa_store
 from batterbox.streaming.landing import apply_batch, run_landing_stream, streamed_plate_appearances, streamed_rollup
 
 from rows import raw_frame
@@ -53,6 +54,13 @@ def test_replayed_batches_change_nothing(spark):
     assert pairs == {(1, 10): (3, 0, 1, 0, 1, 0, 1.963)}
 
 
+def test_a_batch_is_brought_to_its_latest_versions_once(spark, monkeypatch):
+    calls, latest = [], pa_store.latest_versions
+    monkeypatch.setattr(pa_store, "latest_versions", lambda *args: calls.append(1) or latest(*args))
+    apply_batch(spark, work_dir(spark, "stream-test"), _batches(spark)[0], 0, ROLLUPS)
+    assert len(calls) == 1
+
+
 def test_a_maximum_can_be_taken_back(spark):
     state_dir = work_dir(spark, "maximum")
     hit = {"game_pk": 1, "events": "single", "launch_speed": 110.0, "fetched_at": T0}
