@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,13 @@ LONGEST_PHRASE = 5
 MIN_COUNT = 100
 TOP_PHRASES = 2000
 UNKNOWN = "und"
-#: Parts of the corpus mined on their own. More of them lower the support each one needs.
-SHARDS = 4
+#: Texts fall into so many shards by their hash. Each phrase is spelled out by the texts of one shard only.
+SHARDS = 1 << 20
 #: Text whose phrases a task counts at a time.
 CHUNK_BYTES = 8 << 20
 #: Candidates are remembered by this many bits of their hash, in a bitmap of fixed size.
 BITMAP_BITS = 27
-#: Phrases whose counts and texts a task holds before it hands them on.
+#: Phrases whose texts a task holds before it hands them on.
 HELD_PHRASES = 500_000
 #: Rows and bytes of text turned into words at a time.
 SLICE_ROWS = 500
@@ -123,14 +124,16 @@ def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _listed(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bitmap may hold each key: never false for one that was put in."""
-    slot = _slots(keys, BITMAP_BITS)
+def _listed(bitmap: np.ndarray, keys: np.ndarray, shards: np.ndarray | int = 0) -> np.ndarray:
+    """Whether the bitmap may hold each key (with its shard, if given): never false for one that was put in."""
+    slot = _slots(keys, BITMAP_BITS) ^ shards
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
-def count_keys(keys: np.ndarray, pieces: np.ndarray, sizes: range, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of all phrases whose number of words is in ``sizes``.
+def count_keys(
+    keys: np.ndarray, pieces: np.ndarray, sizes: range, pairs: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and counts of all phrases whose number of words is in ``sizes``, and the word where each first starts.
 
     With ``pairs``, phrases of three or more words are left out unless every
     two neighbouring words are listed there.
@@ -138,11 +141,13 @@ def count_keys(keys: np.ndarray, pieces: np.ndarray, sizes: range, pairs: np.nda
     phrases, found = PhraseKeys(keys, pieces), []
     for size in range(1, sizes.stop):
         if size in sizes:
-            found.append(np.unique(phrases.found, return_counts=True))
+            own, first, counts = np.unique(phrases.found, return_index=True, return_counts=True)
+            found.append((own, counts, phrases.at[first]))
         if size + 1 < sizes.stop:
             kept = np.ones(len(phrases.found), bool) if size != 2 or pairs is None else _listed(pairs, phrases.found)
             phrases.extend(kept)
-    return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
+    own, counts, first = map(np.concatenate, zip(*found, strict=True))
+    return own, counts, first
 
 
 def _lang_and_text(docs: DataFrame) -> DataFrame:
@@ -157,29 +162,31 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
 
 
-def _candidates(texts: DataFrame, min_count: int, sizes: range, pairs: np.ndarray | None = None) -> np.ndarray:
-    """A bitmap with every phrase of ``sizes`` words that is frequent in some shard.
+def _shards(texts: list[bytes], count: int) -> np.ndarray:
+    return np.array([crc32(text) % count for text in texts], np.int32)
 
-    A phrase that stays below ``min_count / SHARDS`` in every shard stays below
-    ``min_count`` overall, so no frequent phrase is missing.  Tasks add up
-    their own text first, so a shard may span any number of them.
+
+def _frequent(texts: DataFrame, min_count: int, sizes: range, pairs: np.ndarray | None = None) -> DataFrame:
+    """``key`` (hash), ``n`` and ``shard`` of every phrase of ``sizes`` words that occurs ``min_count`` times.
+
+    ``shard`` is that of some text with the phrase.
     """
     listed = None if pairs is None else texts.sparkSession.sparkContext.broadcast(pairs)
 
     def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, held, size, pieces = TaskContext.get().partitionId() % SHARDS, [], 0, 0
+        held, size, pieces = [], 0, 0
 
         def counts() -> Iterator[pa.RecordBatch]:
-            keys, places = (np.concatenate(parts) for parts in zip(*held, strict=True))
+            keys, places, shards = (np.concatenate(parts) for parts in zip(*held, strict=True))
             held.clear()
-            keys, n = count_keys(keys, places, sizes, listed and listed.value)
+            keys, n, first = count_keys(keys, places, sizes, listed and listed.value)
+            columns = shards[first], keys.view(np.int64), n.astype(np.int32)
             for i in range(0, len(keys), 100_000):
-                part = keys[i : i + 100_000].view(np.int64), n[i : i + 100_000].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part[0]), shard, np.int32)), *map(pa.array, part)], ["shard", "key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in columns], ["shard", "key", "n"])
 
         for langs, whole in _slices(batches):
             words = split_words(whole, langs)
-            held.append((words.keys, (words.pieces + pieces).astype(np.int32)))
+            held.append((words.keys, (words.pieces + pieces).astype(np.int32), _shards(whole, SHARDS)[words.docs]))
             pieces += int(words.pieces[-1]) + 1 if len(words.pieces) else 0
             size += sum(map(len, whole))
             if size >= CHUNK_BYTES:
@@ -188,67 +195,89 @@ def _candidates(texts: DataFrame, min_count: int, sizes: range, pairs: np.ndarra
         if held:
             yield from counts()
 
-    local = texts.mapInArrow(mined, "shard int, key bigint, n int").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    slots = local.where(F.col("n") >= -(-min_count // SHARDS)).select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).alias("slot"))
+    local = texts.mapInArrow(mined, "shard int, key bigint, n int")
+    summed = local.groupBy("key").agg(F.sum("n").alias("n"), F.min("shard").alias("shard"))
+    return store(summed.where(F.col("n") >= min_count), "frequent_phrases")[0]
+
+
+def _bitmap(frequent: DataFrame, shard: Column | int = 0) -> np.ndarray:
+    """A bitmap of fixed size that lists the phrases, each with its ``shard`` if given."""
+    slots = frequent.select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).bitwiseXOR(shard).alias("slot"))
     bits = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
     bitmap, found = np.zeros(1 << (BITMAP_BITS - 6), np.int64), bits.toArrow()
     bitmap[found["place"].to_numpy()] = found["bits"].to_numpy()
     return bitmap.view(np.uint8)
 
 
-def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST_PHRASE) -> DataFrame:
-    """Exact counts of every phrase of 1 to ``longest`` words that occurs ``min_count`` times in its language.
+def spell_out(texts: DataFrame, frequent: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
+    """``key``, ``lang`` and ``phrase`` of the ``frequent`` phrases, and without a key each language's words, ``n``.
 
-    Columns ``lang``, ``phrase`` (words joined by one space) and ``n``.  The
-    empty phrase stands for the number of all words of the language.
-
-    Shards are mined for words and pairs, then for longer phrases made of such
-    pairs; the phrases that are frequent in any shard are counted over all texts.
+    Only texts of a phrase's own shard name it, so there are about as many rows
+    as phrases, however many tasks read the texts.  A few rows name phrases that
+    are not frequent.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    texts = _lang_and_text(docs)
-    known = _candidates(texts, min_count, range(1, 3))
-    if longest > 2:
-        known = known | _candidates(texts, min_count, range(3, longest + 1), known)
-    candidates = spark.sparkContext.broadcast(known)
+    context = texts.sparkSession.sparkContext
+    listed, homes = context.broadcast(known), context.broadcast(_bitmap(frequent, F.col("shard")))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[str, bytes]] = {}
         totals: dict[str, int] = {}
 
         def handed_on() -> Iterator[pa.RecordBatch]:
-            rows = chain(held.values(), ([lang, b"", n] for lang, n in totals.items()))
+            rows = ((key, lang, phrase, 0) for key, (lang, phrase) in held.items())
             while part := list(islice(rows, 50_000)):
-                langs, phrases, counts = zip(*part, strict=True)
-                arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())]
-                yield pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "n"])
+                yield batch_of(part)
             held.clear()
-            totals.clear()
+
+        def batch_of(part: list[tuple]) -> pa.RecordBatch:
+            types = pa.int64(), pa.string(), pa.binary(), pa.int64()
+            return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*part, strict=True), types)), ["key", "lang", "phrase", "n"])
 
         for langs, whole in _slices(batches):
             words = split_words(whole, langs)
             for lang, n in zip(langs, np.bincount(words.docs, minlength=len(langs)).tolist(), strict=True):
                 totals[lang] = totals.get(lang, 0) + n
-            phrases = PhraseKeys(words.keys, words.pieces)
+            shards, phrases = _shards(whole, SHARDS)[words.docs], PhraseKeys(words.keys, words.pieces)
             for size in range(1, longest + 1):
-                listed = _listed(candidates.value, phrases.found)
-                keys, first, counts = np.unique(phrases.found[listed], return_index=True, return_counts=True)
-                at = phrases.at[listed][first]
-                for key, word, n in zip(keys.tolist(), at.tolist(), counts.tolist(), strict=True):
-                    if key in held:
-                        held[key][2] += n
-                    else:
+                kept = _listed(listed.value, phrases.found)
+                keys, at = phrases.found[kept], phrases.at[kept]
+                own = _listed(homes.value, keys, shards[at])
+                for key, word in zip(keys[own].view(np.int64).tolist(), at[own].tolist(), strict=True):
+                    if key not in held:
                         text = words.data[words.starts[word] : words.ends[word + size - 1]]
-                        held[key] = [langs[words.docs[word]], b" ".join(text.split()), n]
-                phrases.extend(listed)
+                        held[key] = langs[words.docs[word]], b" ".join(text.split())
+                phrases.extend(kept)
             if len(held) > HELD_PHRASES:
                 yield from handed_on()
         yield from handed_on()
+        if totals:
+            yield batch_of([(None, lang, b"", n) for lang, n in totals.items()])
 
-    counts = texts.mapInArrow(counted, "lang string, phrase binary, n bigint")
-    counts = counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-    return store(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase_counts")[0]
+    return texts.mapInArrow(spelled, "key bigint, lang string, phrase binary, n bigint")
+
+
+def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST_PHRASE) -> DataFrame:
+    """Counts of every phrase of 1 to ``longest`` words that occurs ``min_count`` times in its language.
+
+    Columns ``lang``, ``phrase`` (words joined by one space) and ``n``.  The
+    empty phrase stands for the number of all words of the language.
+
+    Phrases are counted by a 64-bit hash of language and words: first words and
+    pairs, then longer phrases made of frequent pairs.  The frequent ones are
+    then spelled out.  Counts are exact unless two phrases share a hash.
+    """
+    ship_package(docs.sparkSession)
+    texts = _lang_and_text(docs)
+    frequent = _frequent(texts, min_count, range(1, 3))
+    known = _bitmap(frequent)
+    if longest > 2:
+        longer = _frequent(texts, min_count, range(3, longest + 1), known)
+        frequent, known = frequent.unionByName(longer), known | _bitmap(longer)
+    named = spell_out(texts, frequent, known, longest)
+    named = named.groupBy("key", "lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("words"))
+    counts = named.join(frequent.select("key", "n"), "key", "left")
+    n = F.when(F.col("key").isNull(), F.col("words")).otherwise(F.col("n")).alias("n")
+    return store(counts.select("lang", "phrase", n).where("n is not null"), "phrase_counts")[0]
 
 
 def _words(start: Column | int, size: Column | int) -> Column:

@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from batterbox.llm import collocations, language, target_sampling
 from batterbox.llm.radix import radix_positions
@@ -80,6 +81,15 @@ def test_collocations_of_odd_tables(spark):
     assert [tuple(r) for r in collocations.collocations(repeated).collect()] == [("und", 1, "big apple", 100, 100, 100, 200, 2000)]
 
 
+def test_each_frequent_phrase_is_spelled_out_once_however_many_tasks_meet_it(spark):
+    texts = [f"the same few words in text number{i}" for i in range(160)]
+    docs = rows(spark, texts).repartition(16).select(F.lit("und").alias("lang"), F.encode("text", "utf-8").alias("text"))
+    frequent = collocations._frequent(docs, 100, range(1, 3))
+    named = collocations.spell_out(docs, frequent, collocations._bitmap(frequent), 2).where("key is not null")
+    assert frequent.count() == 6 + 5
+    assert frequent.join(named, "key").count() == frequent.count()
+
+
 def brute_sample(texts, ids, target):
     """The draw by its definition, one document after the other."""
     def buckets(text):
