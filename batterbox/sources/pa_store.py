@@ -97,7 +97,11 @@ def read_years(
 
 
 def _by_game_date(rows: DataFrame) -> DataFrame:
-    return rows.select(*STORE_COLUMNS).sortWithinPartitions("game_year", "game_date", "batter")
+    """The rows to store, sorted in even shares of limited size.
+
+    A scan packs many narrow rows into one task, and sorting them there would take more memory the more rows land.
+    """
+    return rows.select(*STORE_COLUMNS).hint("rebalance").sortWithinPartitions("game_year", "game_date", "batter")
 
 
 def read_versions(spark: SparkSession, path: str, years: Iterable[int | None] | None = None) -> DataFrame:
@@ -114,7 +118,8 @@ def read_versions(spark: SparkSession, path: str, years: Iterable[int | None] |
     if not layered:
         return rows
     latest = F.max_by(F.struct(*[c for c in STORE_COLUMNS if c not in PITCH_KEY]), F.struct("fetched_at")).alias("_w")
-    merged = _read_folders(spark, path, STORE_SCHEMA, layered).groupBy(*PITCH_KEY).agg(latest)
+    # A key is in few layers, so picking its latest version before the shuffle would only sort all that a task scans.
+    merged = _read_folders(spark, path, STORE_SCHEMA, layered).repartition(*PITCH_KEY).groupBy(*PITCH_KEY).agg(latest)
     return rows.unionByName(merged.select(*PITCH_KEY, "_w.*").select(*STORE_COLUMNS))
 
 

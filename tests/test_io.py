@@ -131,6 +131,23 @@ def test_layers_are_folded_without_changing_the_table(spark, tmp_path, monkeypat
     assert sorted(pa_store.read_versions(spark, path).collect(), key=str) == before
 
 
+def test_no_task_sorts_more_of_the_table_the_more_it_scans(spark, tmp_path):
+    path, coalesce = str(tmp_path / "table"), "spark.sql.adaptive.coalescePartitions.enabled"
+    pa_store.ensure_pa_table(spark, path)
+    spark.conf.set(coalesce, "false")
+    try:
+        for day in (1, 2):
+            landed = [{"game_pk": i, "events": "single", "fetched_at": dt.datetime(2021, 5, day)} for i in range(200)]
+            pa_store.merge_plate_appearances(spark, path, raw_frame(spark, landed).coalesce(1))
+    finally:
+        spark.conf.unset(coalesce)
+    layers = [len(list(layer.rglob("part-*.parquet"))) for layer in (tmp_path / "table").glob("version=*")]
+    assert len(layers) == 2 and min(layers) > 1
+    plan = pa_store.read_versions(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange hashpartitioning")[-1]
+    assert pa_store.read_pa_table(spark, path).count() == 200
+
+
 def test_landing_layout(spark, tmp_path):
     rows = raw_frame(spark, [
         {"season": 2021, "team": "HER", "game_pk": i, "game_date": f"2021-05-{(i % 9) + 1:02d}"} for i in range(20)
